@@ -21,12 +21,22 @@ from billfold.layout import (
     NONUSAGE,
     OUTBOUND,
     RING_TO,
+    USAGE_SECTIONS,
     Section,
 )
+from billfold.plans import analytics as an
+from billfold.plans import audits as au
 from billfold.plans import sections as sec
 from billfold.plans import statements as st
+from billfold.plans import stats as stx
 from billfold.plans import summary as sm
-from billfold.sources.tables import read_register, read_section, read_stats
+from billfold.sources.tables import (
+    read_all_extract_keys,
+    read_register,
+    read_section,
+    read_stats,
+    read_table,
+)
 
 
 def register_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +139,146 @@ def statement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def single_statement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyless statement: each whole extract forms one invoice."""
     return st.single_statement_lines(read_stats(spark, tables_dir), bound_sections(spark, tables_dir))
+
+
+# --- stats views -------------------------------------------------------------
+
+def stats_first_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide typed row per invoice of first non-null amounts."""
+    return stx.stats_first_non_null(read_stats(spark, tables_dir))
+
+
+def stats_column_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice, each stats column's non-null values in extract order."""
+    return stx.stats_column_lists(read_stats(spark, tables_dir))
+
+
+def stats_joined_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice and stats column, the values joined with colons."""
+    return stx.stats_joined_values(read_stats(spark, tables_dir))
+
+
+def stats_transpose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice and stats column, its first four non-null values as text."""
+    return stx.stats_transpose(read_stats(spark, tables_dir))
+
+
+def summary_value_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each invoice amount, the stats row that supplied it."""
+    return stx.summary_value_sources(read_stats(spark, tables_dir))
+
+
+def stats_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stats row unpivoted into eight field rows."""
+    return stx.stats_long(read_stats(spark, tables_dir))
+
+
+def top_invoices_by_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred invoices with the largest summary TotalBalance."""
+    return stx.top_invoices_by_balance(read_stats(spark, tables_dir))
+
+
+def conflicting_stats_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice fields whose stats rows disagree."""
+    return stx.conflicting_stats_values(read_stats(spark, tables_dir))
+
+
+# --- audits ------------------------------------------------------------------
+
+def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_all_extract_keys(spark, tables_dir)
+
+
+def invoice_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of the register and the seven extracts hold each invoice."""
+    return au.invoice_coverage(_keys(spark, tables_dir), read_register(spark, tables_dir))
+
+
+def orphan_extract_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract keys matching no registered invoice."""
+    return au.orphan_extract_invoices(_keys(spark, tables_dir), read_register(spark, tables_dir))
+
+
+def invoice_key_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract keys that differ from a registered number only by spaces or case."""
+    return au.invoice_key_variants(_keys(spark, tables_dir), read_register(spark, tables_dir))
+
+
+def duplicate_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract rows stored more than once."""
+    return au.duplicate_extract_rows(_keys(spark, tables_dir))
+
+
+def extract_rows_per_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored and distinct rows per extract and key."""
+    return au.extract_rows_per_invoice(_keys(spark, tables_dir))
+
+
+def top_invoices_by_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keys with the most rows in each extract."""
+    return au.top_invoices_by_rows(_keys(spark, tables_dir))
+
+
+def late_extract_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows cut before rows that precede them in delivery order."""
+    return au.late_extract_rows(_keys(spark, tables_dir))
+
+
+def extract_row_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's rows numbered in extract order."""
+    return au.extract_row_numbers(_keys(spark, tables_dir))
+
+
+def minsec_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration texts that are not plain minutes:seconds."""
+    from functools import reduce
+
+    parts = []
+    for s in USAGE_SECTIONS:
+        df = read_table(spark, tables_dir, s.table)
+        cols = [f"{g}_minsec" for g in s.groups]
+        parts.append(df.select(F.lit(s.table).alias("extract"), *cols))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return au.minsec_format_audit(stacked)
+
+
+# --- analyses ----------------------------------------------------------------
+
+def usage_last_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usage extract and invoice, the last row whole."""
+    return an.usage_last_rows(bound_sections(spark, tables_dir))
+
+
+def nonusage_last_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice, the last non-usage row whole."""
+    return an.nonusage_last_rows(read_section(spark, tables_dir, NONUSAGE))
+
+
+def usage_buckets_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usage row unpivoted into one row per bucket."""
+    return an.usage_buckets_long(bound_sections(spark, tables_dir))
+
+
+def nonusage_buckets_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-usage row unpivoted into four service rows."""
+    return an.nonusage_buckets_long(read_section(spark, tables_dir, NONUSAGE))
+
+
+def bucket_charge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and charges per usage bucket over all printed statements."""
+    return an.bucket_charge_totals(bound_sections(spark, tables_dir))
+
+
+def approx_bucket_charge_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of printed charges per bucket."""
+    return an.approx_bucket_charge_quantiles(bound_sections(spark, tables_dir))
+
+
+def approx_invoice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct invoices and exact rows per extract."""
+    return an.approx_invoice_counts(_keys(spark, tables_dir))
+
+
+def approx_hot_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys holding more than 1% of an extract's rows, found in one pass."""
+    return an.approx_hot_invoices(_keys(spark, tables_dir))

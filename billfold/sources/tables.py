@@ -131,3 +131,19 @@ def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+def read_all_extract_keys(spark: SparkSession, tables_dir: str, tables=None) -> DataFrame:
+    """Key and position of every stored row of the given extracts (default: all seven).
+
+    Columns: ``extract`` (the table name), ``invoice_id``, ``src_file``,
+    ``src_line``, ``extracted_at``. Repeats and null keys are kept.
+    """
+    from functools import reduce
+
+    names = tuple(tables or EXTRACT_KEYS)
+    parts = [
+        read_extract_keys(spark, tables_dir, t).select(F.lit(t).alias("extract"), "*")
+        for t in names
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
