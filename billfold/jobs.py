@@ -24,12 +24,25 @@ from billfold.layout import (
     USAGE_SECTIONS,
     Section,
 )
+from billfold.operators.scan import global_offsets
 from billfold.plans import analytics as an
 from billfold.plans import audits as au
 from billfold.plans import sections as sec
 from billfold.plans import statements as st
 from billfold.plans import stats as stx
 from billfold.plans import summary as sm
+from billfold.session import run_dir
+from billfold.sinks import fs
+from billfold.sinks.text import (
+    append_block,
+    merge_files,
+    read_bucket_files,
+    read_single_file,
+    read_statement_files,
+    write_bucket_files,
+    write_single_file,
+    write_statement_files,
+)
 from billfold.sources.tables import (
     read_all_extract_keys,
     read_register,
@@ -131,14 +144,119 @@ def statement_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def statement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every statement's lines (the written form is added by the report sink)."""
-    return statement_lines(spark, tables_dir)
+def statement_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The statement run: every invoice's statement written as its own CSV text file.
+
+    Reads the register and the seven extracts with declared types (an extract
+    narrower than its layout is rejected), writes ``target`` (default: a fresh
+    run folder under the shared checkpoint folder) and returns the lines read
+    back from the files. An existing target is refused and left unchanged.
+    """
+    target = target or run_dir(spark, "statement_report")
+    write_statement_files(spark, statement_lines(spark, tables_dir), target, partitioned_by_key=True)
+    return read_statement_files(spark, target)
+
+
+def statement_report_bucketed(
+    spark: SparkSession, tables_dir: str, target: str | None = None, files: int = 64
+) -> DataFrame:
+    """The statement run written into ``files`` text files, each statement contiguous."""
+    target = target or run_dir(spark, "statement_report_bucketed")
+    write_bucket_files(spark, statement_lines(spark, tables_dir), target, files)
+    return read_bucket_files(spark, target)
+
+
+def cycle_statement_report(
+    spark: SparkSession, tables_dir: str, cycle_end: str = "2026-04-30", target: str | None = None
+) -> DataFrame:
+    """Statements of the register invoices whose billing cycle ends on ``cycle_end``.
+
+    Only extract rows whose key equals one of these invoice numbers are used,
+    so orphan and variant keys never appear. Written under a folder for the
+    cycle, one file per statement.
+    """
+    register = read_register(spark, tables_dir)
+    cycle = register.where(F.col("cycle_end") == F.to_date(F.lit(cycle_end))).select(
+        F.col("invoice_no").alias("invoice_id")
+    )
+    g = st.gathered_statements(read_stats(spark, tables_dir), bound_sections(spark, tables_dir), cycle)
+    lines = st.explode_lines(g.where(F.col("in_register")))
+    target = target or f"{run_dir(spark, 'cycle_statement_report')}/cycle_end={cycle_end}"
+    write_statement_files(spark, lines, target, partitioned_by_key=True)
+    return read_statement_files(spark, target)
+
+
+def combined_statement_file(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """All statements in one text file, invoices in byte order, lines in order.
+
+    Returns ``(file_line_no, invoice_id, line)`` read back from the file.
+    """
+    target = target or f"{run_dir(spark, 'combined_statement_file')}/statements.csv"
+    lines = statement_lines(spark, tables_dir)
+    write_single_file(spark, lines, ["invoice_id", "line_no"], target)
+    written = read_single_file(spark, target)
+    # The file is ordered by (invoice_id, line_no): an invoice's lines start
+    # after the lines of every smaller invoice.
+    sizes = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("lines"))
+    starts = global_offsets(sizes, ["invoice_id"], "lines")
+    owners = lines.join(starts, "invoice_id").select(
+        "invoice_id", (F.col("start") + F.col("line_no")).alias("file_line_no")
+    )
+    return written.withColumnRenamed("line_no", "file_line_no").join(owners, "file_line_no").select(
+        F.col("file_line_no").cast("bigint"), "invoice_id", "line"
+    )
+
+
+def single_statement_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The keyless statement (each whole extract is one invoice) written as one CSV file."""
+    target = target or f"{run_dir(spark, 'single_statement_report')}/statement.csv"
+    lines = st.single_statement_lines(read_stats(spark, tables_dir), bound_sections(spark, tables_dir))
+    write_single_file(spark, lines, ["line_no"], target)
+    return read_single_file(spark, target).select(F.col("line_no").cast("int"), "line")
+
+
+def _single_blocks(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return st.single_statement_blocks(read_stats(spark, tables_dir), bound_sections(spark, tables_dir))
+
+
+def append_statement_blocks(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Append the keyless statement's three tables to a folder, one CSV part per call.
+
+    Returns ``(block, line_no, line)``: each part file's lines read back.
+    """
+    folder = folder or run_dir(spark, "append_statement_blocks")
+    out = []
+    for name, block in _single_blocks(spark, tables_dir).items():
+        path = append_block(spark, block, folder, ["k1", "k2"])
+        out.append(read_single_file(spark, path).select(
+            F.lit(name).alias("block"), F.col("line_no").cast("int"), "line"))
+    from functools import reduce
+
+    return reduce(lambda a, b: a.unionByName(b), out)
+
+
+def merged_statement_file(
+    spark: SparkSession, tables_dir: str, target: str | None = None, staging: str | None = None
+) -> DataFrame:
+    """The keyless statement as three CSV blocks in a staging folder, merged into one file.
+
+    The staging folder is fresh for every run, so no block of an earlier run
+    can reach the merged file. Returns the merged file's ``(line_no, line)``.
+    """
+    run = run_dir(spark, "merged_statement_file")
+    target = target or f"{run}/statement.csv"
+    staging = staging or f"{run}/blocks"
+    fs.refuse_existing(spark, target)
+    for block in _single_blocks(spark, tables_dir).values():
+        append_block(spark, block, staging, ["k1", "k2"])
+    merge_files(spark, staging, target)
+    return read_single_file(spark, target).select(F.col("line_no").cast("int"), "line")
 
 
-def single_statement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The keyless statement: each whole extract forms one invoice."""
-    return st.single_statement_lines(read_stats(spark, tables_dir), bound_sections(spark, tables_dir))
+def merge_report_parts(spark: SparkSession, source_dir: str, target_file: str) -> DataFrame:
+    """Concatenate the files directly inside ``source_dir`` into ``target_file``; read it back."""
+    merge_files(spark, source_dir, target_file)
+    return read_single_file(spark, target_file)
 
 
 # --- stats views -------------------------------------------------------------

@@ -17,6 +17,7 @@ from billfold.functions.text import amount_text, csv_line
 from billfold.layout import (
     NONUSAGE,
     NONUSAGE_HEADER,
+    SUMMARY_FIELDS,
     SUMMARY_HEADER,
     USAGE_HEADER,
     USAGE_SECTIONS,
@@ -24,28 +25,40 @@ from billfold.layout import (
 )
 from billfold.operators.gather import gather
 from billfold.plans.inputs import STATS, section_input, stats_input
-from billfold.plans.sections import section_rows
-from billfold.plans.summary import summary_rows
-
-
-def summary_lines(rows: Column) -> Column:
-    return F.transform(rows, lambda r: csv_line(r["Data"], r["Value"]))
-
-
-def usage_lines(rows: Column) -> Column:
-    return F.transform(
-        rows,
-        lambda r: csv_line(r["Description"], r["Calls"], r["MinSec"], amount_text(r["Charges"])),
+from billfold.plans.sections import placeholder_values
+from billfold.plans.summary import summary_value
+
+
+def section_line_array(section: Section, chosen: Column) -> Column:
+    """The printed lines of one section for one invoice (see ``section_rows``)."""
+    blank = [F.lit(None)] * len(section.measures)
+    heading = csv_line(F.lit(section.heading), *blank)
+    details = [
+        csv_line(
+            F.lit(label),
+            *[
+                amount_text(chosen[f"g{i}_{m}"]) if dtype == "double" else chosen[f"g{i}_{m}"]
+                for m, dtype in section.measures
+            ],
+        )
+        for i, label in enumerate(section.labels, start=1)
+    ]
+    placeholder = csv_line(
+        F.lit(""),
+        *[amount_text(v) if dtype == "double" else v
+          for (_, dtype), v in zip(section.measures, placeholder_values(section))],
+    )
+    return F.when(chosen.isNotNull(), F.array(heading, *details)).otherwise(
+        F.array(heading, placeholder)
     )
 
 
-def nonusage_lines(rows: Column) -> Column:
-    return F.transform(
-        rows,
-        lambda r: csv_line(
-            r["Description"], amount_text(r["NonrecurringCharges"]), amount_text(r["MonthlyCharges"])
-        ),
-    )
+def summary_line_array() -> Column:
+    """The nine printed summary lines of a gathered invoice."""
+    return F.array(*[
+        csv_line(F.lit(field), summary_value(field, F.col(f"{STATS}__{field}")))
+        for field in SUMMARY_FIELDS
+    ])
 
 
 def statement_inputs(stats: DataFrame, bound: Mapping[str, DataFrame]) -> list:
@@ -54,16 +67,15 @@ def statement_inputs(stats: DataFrame, bound: Mapping[str, DataFrame]) -> list:
     return [stats_input(stats)] + [section_input(s, bound[s.table]) for s in sections]
 
 
-def statement_line_array(gathered: DataFrame | None = None) -> Column:
+def statement_line_array() -> Column:
     """All lines of one gathered invoice's statement, in print order."""
-    usage = F.concat(*[section_rows(s, F.col(s.raw_name)) for s in USAGE_SECTIONS])
     return F.concat(
         F.array(F.lit(SUMMARY_HEADER)),
-        summary_lines(summary_rows()),
+        summary_line_array(),
         F.array(F.lit(USAGE_HEADER)),
-        usage_lines(usage),
+        *[section_line_array(s, F.col(s.raw_name)) for s in USAGE_SECTIONS],
         F.array(F.lit(NONUSAGE_HEADER)),
-        nonusage_lines(section_rows(NONUSAGE, F.col(NONUSAGE.raw_name))),
+        section_line_array(NONUSAGE, F.col(NONUSAGE.raw_name)),
     )
 
 
@@ -112,16 +124,44 @@ def statement_manifest(
     )
 
 
-def block_lines(rows: DataFrame, header: str, render) -> DataFrame:
-    """A keyless table as ``(line_no, line)``: its header, then its rows in order.
+SUMMARY_BLOCK = "summary"
+USAGE_BLOCK = "usage"
+NONUSAGE_BLOCK = "non_usage"
 
-    ``rows`` carries ``section_no`` and ``row_no`` (or just ``row_no``) to
-    order by; ``render`` turns one row's columns into a line.
-    """
-    order = [c for c in ("section_no", "row_no") if c in rows.columns]
-    body = rows.select(*[F.col(c) for c in order], render().alias("line"))
+
+def _with_header(rows: DataFrame, header: str, line: Column) -> DataFrame:
+    body = rows.select(
+        F.col("section_no").alias("k1"), F.col("row_no").alias("k2"), line.alias("line")
+    )
     head = rows.sparkSession.range(1).select(
-        *[F.lit(-1).alias(c) for c in order], F.lit(header).alias("line")
+        F.lit(-1).alias("k1"), F.lit(-1).alias("k2"), F.lit(header).alias("line")
     )
-    both = head.unionByName(body)
-    return both, order
+    return head.unionByName(body)
+
+
+def single_statement_blocks(stats: DataFrame, bound: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The keyless statement's three tables rendered as CSV blocks.
+
+    Each block is ``(k1, k2, line)``: its header line first (``k1 = -1``),
+    then the table's rows in order; sort by ``k1, k2`` to print.
+    """
+    from billfold.plans import sections as sec
+    from billfold.plans import summary as sm
+
+    summary = sm.single_summary(stats).withColumn("section_no", F.lit(1))
+    usage = sec.single_usage_charges(bound)
+    nonusage = sec.single_non_usage(bound[NONUSAGE.table])
+    return {
+        SUMMARY_BLOCK: _with_header(summary, SUMMARY_HEADER, csv_line(F.col("Data"), F.col("Value"))),
+        USAGE_BLOCK: _with_header(
+            usage, USAGE_HEADER,
+            csv_line(F.col("Description"), F.col("Calls"), F.col("MinSec"), amount_text(F.col("Charges"))),
+        ),
+        NONUSAGE_BLOCK: _with_header(
+            nonusage, NONUSAGE_HEADER,
+            csv_line(
+                F.col("Description"), amount_text(F.col("NonrecurringCharges")),
+                amount_text(F.col("MonthlyCharges")),
+            ),
+        ),
+    }
