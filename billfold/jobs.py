@@ -43,6 +43,8 @@ from billfold.sinks.text import (
     write_single_file,
     write_statement_files,
 )
+from billfold.sinks.tables import write_table
+from billfold.sources import raw_lines as raw
 from billfold.sources.tables import (
     read_all_extract_keys,
     read_register,
@@ -400,3 +402,83 @@ def approx_invoice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_hot_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding more than 1% of an extract's rows, found in one pass."""
     return an.approx_hot_invoices(_keys(spark, tables_dir))
+
+
+# --- raw deliveries ----------------------------------------------------------
+
+def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return raw.prepare(read_table(spark, tables_dir, "extract_lines"))
+
+
+def _written(spark: SparkSession, df: DataFrame, job: str, target: str | None) -> DataFrame:
+    target = target or run_dir(spark, job)
+    write_table(spark, df, target)
+    return spark.read.parquet(target)
+
+
+def ingest_stats_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Raw stats lines loaded into typed rows (bound by header name); written as a table."""
+    return _written(spark, raw.loaded_stats(_prepared(spark, tables_dir)), "ingest_stats_lines", target)
+
+
+def ingest_usage_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Raw usage lines of the five extracts loaded into typed rows by position."""
+    return _written(spark, raw.loaded_usage(_prepared(spark, tables_dir)), "ingest_usage_lines", target)
+
+
+def ingest_nonusage_lines(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Raw non-usage lines loaded into typed rows by position."""
+    return _written(spark, raw.loaded_nonusage(_prepared(spark, tables_dir)), "ingest_nonusage_lines", target)
+
+
+def extract_line_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every raw data line the ingest jobs reject, with its first failing reason."""
+    return _written(spark, raw.quarantine(_prepared(spark, tables_dir)), "extract_line_quarantine", target)
+
+
+def extract_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: header width, data lines, loaded, quarantined and blank lines."""
+    return raw.file_validation(_prepared(spark, tables_dir))
+
+
+def extract_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type schema inference would give each raw column, from all its values."""
+    return raw.infer_column_types(_prepared(spark, tables_dir))
+
+
+def _raw_inputs(spark: SparkSession, tables_dir: str):
+    prepared = _prepared(spark, tables_dir)
+    stats = raw.loaded_stats(prepared)
+    bound = {s.table: raw.loaded_positional(prepared, s) for s in ALL_SECTIONS}
+    return stats, bound
+
+
+def raw_statement_lines(spark: SparkSession, tables_dir: str, cycle_end: str = "2026-05-31") -> DataFrame:
+    """Statements of one cycle built from its raw deliveries (not written)."""
+    stats, bound = _raw_inputs(spark, tables_dir)
+    invoices = read_register(spark, tables_dir).where(
+        F.col("cycle_end") == F.to_date(F.lit(cycle_end))
+    ).select(F.col("invoice_no").alias("invoice_id"))
+    return st.statement_lines(stats, bound, invoices)
+
+
+def raw_statement_report(
+    spark: SparkSession, tables_dir: str, cycle_end: str = "2026-05-31", target: str | None = None
+) -> DataFrame:
+    """End to end from delivered CSV lines: parse, validate, and write one statement per invoice.
+
+    The invoice set is the register's invoices of ``cycle_end`` plus every key
+    of a loaded line; quarantined and blank lines are left out.
+    """
+    target = target or run_dir(spark, "raw_statement_report")
+    lines = raw_statement_lines(spark, tables_dir, cycle_end)
+    write_statement_files(spark, lines, target, partitioned_by_key=True)
+    return read_statement_files(spark, target)
+
+
+def raw_single_statement_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The keyless statement from raw deliveries: declared schemas, bad lines quarantined, one file."""
+    stats, bound = _raw_inputs(spark, tables_dir)
+    target = target or f"{run_dir(spark, 'raw_single_statement_report')}/statement.csv"
+    write_single_file(spark, st.single_statement_lines(stats, bound), ["line_no"], target)
+    return read_single_file(spark, target).select(F.col("line_no").cast("int"), "line")
