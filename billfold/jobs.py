@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from billfold.layout import (
     ALL_SECTIONS,
+    EXTRACTS,
     CALLING_CARD,
     DIRECTORY,
     INBOUND,
@@ -27,6 +28,7 @@ from billfold.layout import (
 from billfold.operators.scan import global_offsets
 from billfold.plans import analytics as an
 from billfold.plans import audits as au
+from billfold.plans import maintenance as mt
 from billfold.plans import sections as sec
 from billfold.plans import statements as st
 from billfold.plans import stats as stx
@@ -482,3 +484,106 @@ def raw_single_statement_report(spark: SparkSession, tables_dir: str, target: st
     target = target or f"{run_dir(spark, 'raw_single_statement_report')}/statement.csv"
     write_single_file(spark, st.single_statement_lines(stats, bound), ["line_no"], target)
     return read_single_file(spark, target).select(F.col("line_no").cast("int"), "line")
+
+
+# --- maintenance -------------------------------------------------------------
+
+def clean_extract_copies(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write a copy of each of the seven extracts with repeated loads removed.
+
+    The tables go under ``target/<table name>``; the cleaned outbound_usage is
+    returned, read back.
+    """
+    target = target or run_dir(spark, "clean_extract_copies")
+    fs.refuse_existing(spark, target)
+    staging = fs.staging_for(target)
+    for table in EXTRACTS:
+        mt.without_repeated_loads(read_table(spark, tables_dir, table)).write.parquet(f"{staging}/{table}")
+    fs.publish(spark, staging, target)
+    return spark.read.parquet(f"{target}/outbound_usage")
+
+
+def _split_inputs(spark: SparkSession, tables_dir: str, before: str):
+    """Stats and bound sections split into rows delivered before ``before`` and the rest."""
+    cut = F.to_date(F.lit(before))
+    stats = read_stats(spark, tables_dir)
+    bound = bound_sections(spark, tables_dir)
+    def early(df: DataFrame) -> DataFrame:
+        return df.where(mt.delivery_date(F.col("src_file")) < cut)
+
+    def late(df: DataFrame) -> DataFrame:
+        return df.where(~(mt.delivery_date(F.col("src_file")) < cut))
+
+    return (
+        (early(stats), {k: early(v) for k, v in bound.items()}),
+        (late(stats), {k: late(v) for k, v in bound.items()}),
+        (stats, bound),
+    )
+
+
+def write_statement_table(spark: SparkSession, lines: DataFrame, table: str, buckets: int) -> None:
+    """Write statement lines as a Parquet table bucketed by invoice into folders."""
+    placed = lines.withColumn("bucket", mt.statement_bucket(F.col("invoice_id"), buckets))
+    write_table(spark, placed, table, partition_by=["bucket"])
+
+
+def upsert_statements(
+    spark: SparkSession, table: str, stats: DataFrame, bound: dict, delta_keys: DataFrame,
+    register: DataFrame, buckets: int,
+) -> None:
+    """Rebuild the statements of ``delta_keys`` from all rows and replace them in ``table``.
+
+    Only buckets holding a touched invoice are rewritten, each whole, through
+    Spark's dynamic partition overwrite; the new bucket contents are staged
+    first so the overwrite never reads the folders it replaces. Applying the
+    same delta again rewrites the same contents.
+    """
+    touched = delta_keys.where(F.col("invoice_id").isNotNull()).distinct()
+
+    def sel(df: DataFrame) -> DataFrame:
+        return df.join(touched, "invoice_id", "left_semi")
+
+    stats_t = stats.join(touched.withColumnRenamed("invoice_id", "InvoiceNumber"), "InvoiceNumber", "left_semi")
+    rebuilt = st.statement_lines(stats_t, {k: sel(v) for k, v in bound.items()}, touched)
+    rebuilt = rebuilt.withColumn("bucket", mt.statement_bucket(F.col("invoice_id"), buckets))
+    affected = touched.select(mt.statement_bucket(F.col("invoice_id"), buckets).alias("bucket")).distinct()
+    current = spark.read.parquet(table)
+    kept = (
+        current.join(affected, "bucket", "left_semi")
+        .join(touched, "invoice_id", "left_anti")
+    )
+    staging = run_dir(spark, "statement_upsert_staging")
+    kept.unionByName(rebuilt).write.partitionBy("bucket").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(table)
+    )
+
+
+def statement_upsert(
+    spark: SparkSession, tables_dir: str, before: str = "2026-04-01", target: str | None = None,
+    buckets: int = 16,
+) -> DataFrame:
+    """Build statements from deliveries before ``before``, then upsert the later deliveries.
+
+    Invoices with a later row in any extract are rebuilt from all their rows;
+    the rest keep their base statements. The delta is applied twice to show
+    that reapplying it changes nothing. Returns the final table.
+    """
+    target = target or run_dir(spark, "statement_upsert")
+    register = register_invoices(spark, tables_dir)
+    (b_stats, b_bound), (d_stats, d_bound), (a_stats, a_bound) = _split_inputs(spark, tables_dir, before)
+    write_statement_table(spark, st.statement_lines(b_stats, b_bound, register), target, buckets)
+    from functools import reduce
+
+    delta_keys = reduce(
+        lambda a, b: a.unionByName(b),
+        [d_stats.select(F.col("InvoiceNumber").alias("invoice_id"))]
+        + [v.select("invoice_id") for v in d_bound.values()],
+    )
+    for _ in range(2):
+        upsert_statements(spark, target, a_stats, a_bound, delta_keys, register, buckets)
+    return spark.read.parquet(target).select("invoice_id", "line_no", "line")
