@@ -45,7 +45,7 @@ from billfold.sinks.text import (
     write_single_file,
     write_statement_files,
 )
-from billfold.sinks.tables import write_table
+from billfold.sinks.tables import upsert_by_key, write_table
 from billfold.sources import raw_lines as raw
 from billfold.sources.tables import (
     read_all_extract_keys,
@@ -521,22 +521,14 @@ def _split_inputs(spark: SparkSession, tables_dir: str, before: str):
     )
 
 
-def write_statement_table(spark: SparkSession, lines: DataFrame, table: str, buckets: int) -> None:
-    """Write statement lines as a Parquet table bucketed by invoice into folders."""
-    placed = lines.withColumn("bucket", mt.statement_bucket(F.col("invoice_id"), buckets))
-    write_table(spark, placed, table, partition_by=["bucket"])
-
-
 def upsert_statements(
-    spark: SparkSession, table: str, stats: DataFrame, bound: dict, delta_keys: DataFrame,
-    register: DataFrame, buckets: int,
+    spark: SparkSession, table: str, stats: DataFrame, bound: dict, delta_keys: DataFrame, buckets: int
 ) -> None:
-    """Rebuild the statements of ``delta_keys`` from all rows and replace them in ``table``.
+    """Rebuild the statements of ``delta_keys`` from all their rows and replace them in ``table``.
 
-    Only buckets holding a touched invoice are rewritten, each whole, through
-    Spark's dynamic partition overwrite; the new bucket contents are staged
-    first so the overwrite never reads the folders it replaces. Applying the
-    same delta again rewrites the same contents.
+    Extract rows are first reduced to the touched invoices (a semi join, which
+    becomes a broadcast when the delta is small), so the per-invoice gather
+    only shuffles their rows.
     """
     touched = delta_keys.where(F.col("invoice_id").isNotNull()).distinct()
 
@@ -545,22 +537,7 @@ def upsert_statements(
 
     stats_t = stats.join(touched.withColumnRenamed("invoice_id", "InvoiceNumber"), "InvoiceNumber", "left_semi")
     rebuilt = st.statement_lines(stats_t, {k: sel(v) for k, v in bound.items()}, touched)
-    rebuilt = rebuilt.withColumn("bucket", mt.statement_bucket(F.col("invoice_id"), buckets))
-    affected = touched.select(mt.statement_bucket(F.col("invoice_id"), buckets).alias("bucket")).distinct()
-    current = spark.read.parquet(table)
-    kept = (
-        current.join(affected, "bucket", "left_semi")
-        .join(touched, "invoice_id", "left_anti")
-    )
-    staging = run_dir(spark, "statement_upsert_staging")
-    kept.unionByName(rebuilt).write.partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table)
-    )
+    upsert_by_key(spark, table, rebuilt, "invoice_id", buckets)
 
 
 def statement_upsert(
@@ -576,7 +553,8 @@ def statement_upsert(
     target = target or run_dir(spark, "statement_upsert")
     register = register_invoices(spark, tables_dir)
     (b_stats, b_bound), (d_stats, d_bound), (a_stats, a_bound) = _split_inputs(spark, tables_dir, before)
-    write_statement_table(spark, st.statement_lines(b_stats, b_bound, register), target, buckets)
+    fs.refuse_existing(spark, target)
+    upsert_by_key(spark, target, st.statement_lines(b_stats, b_bound, register), "invoice_id", buckets)
     from functools import reduce
 
     delta_keys = reduce(
@@ -585,5 +563,5 @@ def statement_upsert(
         + [v.select("invoice_id") for v in d_bound.values()],
     )
     for _ in range(2):
-        upsert_statements(spark, target, a_stats, a_bound, delta_keys, register, buckets)
+        upsert_statements(spark, target, a_stats, a_bound, delta_keys, buckets)
     return spark.read.parquet(target).select("invoice_id", "line_no", "line")
