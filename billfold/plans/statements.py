@@ -79,6 +79,19 @@ def statement_line_array() -> Column:
     )
 
 
+def statement_line_count() -> Column:
+    """Lines of a gathered invoice's statement, from which sections carry data.
+
+    Three block headers and nine summary lines, then per section its heading
+    plus either one line per group or one placeholder.
+    """
+    total = F.lit(3 + 9)
+    for s in USAGE_SECTIONS + (NONUSAGE,):
+        present = F.col(f"{s.raw_name}_rows") > 0
+        total = total + 1 + F.when(present, F.lit(len(s.labels))).otherwise(F.lit(1))
+    return total.cast("int")
+
+
 def gathered_statements(
     stats: DataFrame, bound: Mapping[str, DataFrame], invoices: DataFrame | None, keyed: bool = True
 ) -> DataFrame:
@@ -117,7 +130,7 @@ def statement_manifest(
     usage_present = [F.col(f"{s.raw_name}_rows") > 0 for s in USAGE_SECTIONS]
     return g.select(
         "invoice_id",
-        F.size(statement_line_array()).cast("int").alias("line_count"),
+        statement_line_count().alias("line_count"),
         (F.col(f"{STATS}_rows") > 0).alias("has_stats"),
         sum(F.when(p, 1).otherwise(0) for p in usage_present).cast("int").alias("usage_sections"),
         (F.col(f"{NONUSAGE.raw_name}_rows") > 0).alias("has_nonusage"),
