@@ -565,3 +565,17 @@ def statement_upsert(
     for _ in range(2):
         upsert_statements(spark, target, a_stats, a_bound, delta_keys, buckets)
     return spark.read.parquet(target).select("invoice_id", "line_no", "line")
+
+
+def csv_single_statement_report(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:
+    """The keyless statement from the seven CSV inputs (``stats.csv``, ``outbound.csv`` ...).
+
+    Inputs are read as text with their headers and cast to the declared types
+    (never inferred); file order is the extract order. Writes one CSV file.
+    """
+    from billfold.sources.tables import read_csv_inputs
+
+    stats, bound = read_csv_inputs(spark, csv_dir, ALL_SECTIONS)
+    target = target or f"{run_dir(spark, 'csv_single_statement_report')}/statement.csv"
+    write_single_file(spark, st.single_statement_lines(stats, bound), ["line_no"], target)
+    return read_single_file(spark, target).select(F.col("line_no").cast("int"), "line")

@@ -122,15 +122,79 @@ def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
     """A delivered CSV extract with a header line, every field read as text.
 
     Types are never inferred: a duration such as ``12:30`` must stay text and
-    an invoice number such as ``000123`` must keep its zeros. Callers bind and
-    cast with :func:`bind_positional` or :func:`bind_stats`.
+    an invoice number such as ``000123`` must keep its zeros; bind and cast
+    with :func:`bind_positional` or :func:`bind_stats`. Spaces are kept.
+
+    CSV has no row index, so the helper columns record file order instead:
+    ``src_file`` is the file path with the start of its split (zero-padded),
+    ``src_line`` the row's position within that split (the low bits of
+    ``monotonically_increasing_id``, taken directly on the scan). Sorting by
+    both restores the file order however the file was split. A zero-byte file
+    has no columns and reads as an empty extract.
     """
-    return (
+    df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    position = F.struct(
+        F.concat(
+            F.col("_metadata.file_path"), F.lit("#"),
+            F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0"),
+        ).alias("src_file"),
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))).cast("int").alias("src_line"),
+    )
+    with_pos = df.select("*", position.alias("_pos"))
+    return with_pos.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        F.col("_pos.src_file").alias("src_file"),
+        F.col("_pos.src_line").alias("src_line"),
+        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
+    )
+
+
+# The seven CSV inputs of one statement, by file name.
+CSV_INPUTS = {
+    "invoice_stats": "stats.csv",
+    "outbound_usage": "outbound.csv",
+    "inbound_usage": "inbound.csv",
+    "directory_usage": "directoryassistance.csv",
+    "calling_card_usage": "callingcard.csv",
+    "ring_to_usage": "ringto.csv",
+    "nonusage_charges": "nonusage.csv",
+}
+
+
+def read_csv_inputs(spark: SparkSession, csv_dir: str, sections) -> tuple[DataFrame, dict]:
+    """The stats extract and the bound positional extracts from a folder of CSV files."""
+    import os
+
+    def load(table: str) -> DataFrame:
+        return read_csv_extract(spark, os.path.join(csv_dir, CSV_INPUTS[table]))
+
+    stats = load("invoice_stats")
+    if not [c for c in stats.columns if c not in HELPER_COLUMNS]:
+        stats = _empty_stats(spark)
+    bound = {}
+    for s in sections:
+        raw = load(s.table)
+        if not [c for c in raw.columns if c not in HELPER_COLUMNS]:
+            raw = _empty_positional(spark, s)
+        bound[s.table] = bind_positional(raw, s)
+    return bind_stats(stats), bound
+
+
+def _empty_stats(spark: SparkSession) -> DataFrame:
+    cols = ", ".join(f"{c} string" for c in SUMMARY_FIELDS)
+    return spark.createDataFrame([], f"{cols}, src_file string, src_line int, extracted_at timestamp_ntz")
+
+
+def _empty_positional(spark: SparkSession, section: Section) -> DataFrame:
+    cols = ", ".join(f"c{i} string" for i in range(section.width))
+    return spark.createDataFrame([], f"{cols}, src_file string, src_line int, extracted_at timestamp_ntz")
 
 
 def read_all_extract_keys(spark: SparkSession, tables_dir: str, tables=None) -> DataFrame:

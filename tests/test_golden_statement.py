@@ -134,3 +134,45 @@ def test_empty_extracts_give_placeholders(spark):
         "PreviousBalance", "PaymentsReceived", "Adjustments", "TotalBalance")]
     assert got[11:13] == ["Outbound,,,", ",0,,0.0"]
     assert got[-2:] == ["Non-Usages,,", ",0.0,0.0"]
+
+
+# The golden invoice as the seven delivered CSV files (made up for the test);
+# inbound is header-only and non-usage has a zero-byte twin case below.
+GOLDEN_CSV = {
+    "stats.csv": "InvoiceNumber,CurrentGrossCharges,DiscountsPromotionsFees,Taxes,CurrentNetCharges,"
+                 "PreviousBalance,PaymentsReceived,Adjustments,TotalBalance\n"
+                 "INV-1001,700.50,-20.25,,736.25,300.00,-300.00,0.00,736.25\n"
+                 "INV-1001,1.00,1.00,56.00,1.00,1.00,1.00,1.00,1.00\n",
+    "outbound.csv": "id,c1,m1,a1,c2,m2,a2,c3,m3,a3\n"
+                    "INV-1001,1,61:00,1.00,1,61:00,1.00,1,61:00,1.00\n"
+                    "INV-1001,120,340:15,45.50,80,210:05,22.25,6,48:30,31.75\n",
+    "inbound.csv": "id,c1,m1,a1,c2,m2,a2,c3,m3,a3\n",
+    "directoryassistance.csv": "id,c1,m1,a1\nINV-1001,3,12:30,4.50\n",
+    "callingcard.csv": "id,c1,m1,a1,c2,m2,a2,c3,m3,a3\nINV-1001,10,35:20,7.00,2,26:45,12.50,1,0:50,1.50\n",
+    "ringto.csv": "id,c1,m1,a1,c2,m2,a2,c3,m3,a3\nINV-1001,15,44:00,5.50,0,0:00,0.00,,,\n",
+    "nonusage.csv": "id,n1,m1,n2,m2,n3,m3,n4,m4\nINV-1001,100.00,250.00,0.00,40.00,15.00,25.00,0.00,140.00\n",
+}
+
+
+def _csv_dir(files):
+    folder = tempfile.mkdtemp()
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    return folder
+
+
+def test_csv_inputs_give_the_golden_statement(spark):
+    got = jobs.csv_single_statement_report(spark, _csv_dir(GOLDEN_CSV), os.path.join(tempfile.mkdtemp(), "s.csv"))
+    assert _ordered(got) == GOLDEN_LINES
+
+
+def test_csv_zero_byte_and_narrow_inputs(spark):
+    from billfold.sources.tables import ExtractWidthError
+
+    files = dict(GOLDEN_CSV, **{"nonusage.csv": ""})
+    got = _ordered(jobs.csv_single_statement_report(spark, _csv_dir(files), os.path.join(tempfile.mkdtemp(), "s.csv")))
+    assert got[-2:] == ["Non-Usages,,", ",0.0,0.0"]
+    narrow = dict(GOLDEN_CSV, **{"outbound.csv": "id,c1,m1,a1,c2,m2\nINV-1001,1,1:00,1.0,2,2:00\n"})
+    with pytest.raises(ExtractWidthError):
+        jobs.csv_single_statement_report(spark, _csv_dir(narrow), os.path.join(tempfile.mkdtemp(), "s.csv"))
