@@ -30,8 +30,7 @@ def summary_value(field: str, value: Column, style: str = TEXT) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def summary_rows(gathered: DataFrame | None = None, style: str = TEXT,
-                 value: Callable[[str], Column] | None = None) -> Column:
+def summary_rows(style: str = TEXT, value: Callable[[str], Column] | None = None) -> Column:
     """Array of ``(row_no, Data, Value)`` structs from a gathered stats choice."""
     get = value or (lambda c: F.col(f"{STATS}__{c}"))
     return F.array(*[

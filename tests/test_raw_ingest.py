@@ -87,3 +87,32 @@ def test_quoting_rules(spark):
     assert r["g2_minsec"] is None and r["g3_minsec"] == 'a"b' and r["g3_charges"] == 3.0
     reasons = {r["line_no"]: r["reason"] for r in raw.quarantine(prepared).collect()}
     assert reasons == {3: "bad_number", 4: "bad_integer", 5: "field_count", 7: "bad_integer"}
+
+
+def test_raw_statements_from_reference_rows(spark, case):
+    from pyspark.sql import functions as F
+
+    from billfold.layout import ALL_SECTIONS, NONUSAGE, USAGE_SECTIONS
+    from billfold.plans import statements as st
+    from billfold.sources.tables import read_register
+
+    d, (stats, usage, nonusage, _, _), _ = case
+    stats_df = spark.createDataFrame(
+        stats,
+        "InvoiceNumber string, CurrentGrossCharges double, DiscountsPromotionsFees double, Taxes double, "
+        "CurrentNetCharges double, PreviousBalance double, PaymentsReceived double, Adjustments double, "
+        "TotalBalance double, src_file string, src_line int",
+    )
+    gen = ", ".join(f"g{g}_calls int, g{g}_minsec string, g{g}_charges double" for g in (1, 2, 3))
+    usage_df = spark.createDataFrame(usage, f"extract string, invoice_id string, {gen}, src_file string, src_line int")
+    nu = ", ".join(f"g{g}_nonrecurring double, g{g}_monthly double" for g in (1, 2, 3, 4))
+    nonusage_df = spark.createDataFrame(nonusage, f"invoice_id string, {nu}, src_file string, src_line int")
+    bound = {s.table: usage_df.where(F.col("extract") == s.raw_name).drop("extract") for s in USAGE_SECTIONS}
+    bound[NONUSAGE.table] = nonusage_df
+    assert set(bound) == {s.table for s in ALL_SECTIONS}
+    invoices = read_register(spark, d).where(F.col("cycle_end") == F.to_date(F.lit("2026-05-31"))).select(
+        F.col("invoice_no").alias("invoice_id"))
+    expected = st.statement_lines(stats_df, bound, invoices)
+    from billfold import jobs
+
+    assert_same(rows_of_spark(jobs.raw_statement_lines(spark, d)), rows_of_spark(expected), "raw statements")
