@@ -176,3 +176,12 @@ def test_csv_zero_byte_and_narrow_inputs(spark):
     narrow = dict(GOLDEN_CSV, **{"outbound.csv": "id,c1,m1,a1,c2,m2\nINV-1001,1,1:00,1.0,2,2:00\n"})
     with pytest.raises(ExtractWidthError):
         jobs.csv_single_statement_report(spark, _csv_dir(narrow), os.path.join(tempfile.mkdtemp(), "s.csv"))
+
+
+def test_csv_values_cast_to_declared_types(spark):
+    files = dict(GOLDEN_CSV, **{"directoryassistance.csv": "id,c1,m1,a1\nINV-1001,3,12.50,15\n"})
+    got = _ordered(jobs.csv_single_statement_report(spark, _csv_dir(files), os.path.join(tempfile.mkdtemp(), "s.csv")))
+    assert "Directory Assistance,3,12.50,15.0" in got
+    bad = dict(GOLDEN_CSV, **{"directoryassistance.csv": "id,c1,m1,a1\nINV-1001,1.5,12:30,4.5\n"})
+    with pytest.raises(Exception, match="1.5"):
+        jobs.csv_single_statement_report(spark, _csv_dir(bad), os.path.join(tempfile.mkdtemp(), "s.csv"))
