@@ -10,6 +10,7 @@ read back from the files.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from billfold.plans import sections as sec
 from billfold.plans import statements as st
 from billfold.plans import stats as stx
 from billfold.plans import summary as sm
-from billfold.session import run_dir
+from billfold.session import run_dir, shared_dir
 from billfold.sinks import fs
 from billfold.sinks.text import (
     append_block,
@@ -195,17 +196,23 @@ def combined_statement_file(spark: SparkSession, tables_dir: str, target: str |
 
     Returns ``(file_line_no, invoice_id, line)`` read back from the file.
     """
+    shared_dir(spark)
     target = target or f"{run_dir(spark, 'combined_statement_file')}/statements.csv"
-    lines = statement_lines(spark, tables_dir)
-    write_single_file(spark, lines, ["invoice_id", "line_no"], target)
+    lines = statement_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_single_file(spark, lines, ["invoice_id", "line_no"], target)
+        # The file is ordered by (invoice_id, line_no): an invoice's lines
+        # start after the lines of every smaller invoice. The owner of each
+        # file line is written to the checkpoint folder, so the statement
+        # plan is not run again when the result is read.
+        sizes = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("lines"))
+        starts = global_offsets(sizes, ["invoice_id"], "lines")
+        owners = lines.join(starts, "invoice_id").select(
+            "invoice_id", (F.col("start") + F.col("line_no")).alias("file_line_no")
+        ).checkpoint()
+    finally:
+        lines.unpersist()
     written = read_single_file(spark, target)
-    # The file is ordered by (invoice_id, line_no): an invoice's lines start
-    # after the lines of every smaller invoice.
-    sizes = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("lines"))
-    starts = global_offsets(sizes, ["invoice_id"], "lines")
-    owners = lines.join(starts, "invoice_id").select(
-        "invoice_id", (F.col("start") + F.col("line_no")).alias("file_line_no")
-    )
     return written.withColumnRenamed("line_no", "file_line_no").join(owners, "file_line_no").select(
         F.col("file_line_no").cast("bigint"), "invoice_id", "line"
     )
