@@ -586,3 +586,17 @@ def csv_single_statement_report(spark: SparkSession, csv_dir: str, target: str |
     target = target or f"{run_dir(spark, 'csv_single_statement_report')}/statement.csv"
     write_single_file(spark, st.single_statement_lines(stats, bound), ["line_no"], target)
     return read_single_file(spark, target).select(F.col("line_no").cast("int"), "line")
+
+
+def statement_changes(spark: SparkSession, tables_dir: str, since: str = "2026-04-01") -> DataFrame:
+    """Statements that the deliveries from ``since`` on change, line by line.
+
+    Compares each invoice's statement built from the rows delivered before
+    ``since`` with its statement built from all rows, to review a rerun before
+    sending it. Only invoices whose statements differ are returned.
+    """
+    register = register_invoices(spark, tables_dir)
+    (b_stats, b_bound), _, (a_stats, a_bound) = _split_inputs(spark, tables_dir, since)
+    before = st.gathered_statements(b_stats, b_bound, register)
+    after = st.gathered_statements(a_stats, a_bound, register)
+    return st.statement_changes(before, after)

@@ -178,3 +178,33 @@ def single_statement_blocks(stats: DataFrame, bound: Mapping[str, DataFrame]) ->
             ),
         ),
     }
+
+
+def statement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per invoice, how two gathered statement runs differ, line by line.
+
+    Both inputs are per-invoice gathers (one row per invoice, hash-partitioned
+    by invoice), so the join adds no shuffle beyond the gathers themselves.
+    Returns only invoices whose statements differ: ``lines_before`` and
+    ``lines_after`` (0 when absent from a run), ``changed_lines`` (positions
+    whose text differs, counting positions present in one run only) and
+    ``first_changed_line``.
+    """
+    b = before.select("invoice_id", statement_line_array().alias("_b"))
+    a = after.select("invoice_id", statement_line_array().alias("_a"))
+    joined = b.join(a, "invoice_id", "full_outer")
+    old = F.coalesce(F.col("_b"), F.array().cast("array<string>"))
+    new = F.coalesce(F.col("_a"), F.array().cast("array<string>"))
+    longest = F.greatest(F.size(old), F.size(new))
+    positions = F.sequence(F.lit(1), F.greatest(longest, F.lit(1)))
+    differs = F.filter(
+        positions,
+        lambda i: (i <= longest) & ~F.try_element_at(old, i).eqNullSafe(F.try_element_at(new, i)),
+    )
+    return joined.select(
+        "invoice_id",
+        F.size(old).cast("int").alias("lines_before"),
+        F.size(new).cast("int").alias("lines_after"),
+        F.size(differs).cast("int").alias("changed_lines"),
+        F.try_element_at(differs, F.lit(1)).cast("int").alias("first_changed_line"),
+    ).where(F.col("changed_lines") > 0)
