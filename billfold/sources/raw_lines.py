@@ -264,7 +264,8 @@ def infer_column_types(prepared: DataFrame) -> DataFrame:
     Stats columns are identified by header name (their order varies between
     files), the others by position. For each column the narrowest type that
     every non-null value fits is chosen, in the order int, bigint, double,
-    boolean, then string; a column without values is ``null``.
+    timestamp (date-led text), boolean, then string; a column without values
+    is ``null``. Durations such as ``12:30`` stay strings.
     """
     data = prepared.where(F.col("kind") == "data")
     hdr = headers(prepared)
@@ -286,6 +287,9 @@ def infer_column_types(prepared: DataFrame) -> DataFrame:
         F.bool_and(v.isNull() | is_int_text(v)).alias("all_int"),
         F.bool_and(v.isNull() | (v.rlike(r"^-?[0-9]+\z") & v.try_cast("bigint").isNotNull())).alias("all_long"),
         F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias("all_double"),
+        F.bool_and(
+            v.isNull() | (v.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}") & F.try_to_timestamp(v).isNotNull())
+        ).alias("all_timestamp"),
         F.bool_and(v.isNull() | F.lower(v).isin("true", "false")).alias("all_bool"),
     )
     inferred = (
@@ -293,6 +297,7 @@ def infer_column_types(prepared: DataFrame) -> DataFrame:
         .when(F.col("all_int"), F.lit("int"))
         .when(F.col("all_long"), F.lit("bigint"))
         .when(F.col("all_double"), F.lit("double"))
+        .when(F.col("all_timestamp"), F.lit("timestamp"))
         .when(F.col("all_bool"), F.lit("boolean"))
         .otherwise(F.lit("string"))
     )

@@ -116,3 +116,28 @@ def test_raw_statements_from_reference_rows(spark, case):
     from billfold import jobs
 
     assert_same(rows_of_spark(jobs.raw_statement_lines(spark, d)), rows_of_spark(expected), "raw statements")
+
+
+def test_schema_inference(spark):
+    # Made-up raw files: two stats files with different column orders.
+    lines = [
+        ("stats", "raw/s1.csv", 1, "InvoiceNumber,Taxes,When,Flag,Count"),
+        ("stats", "raw/s1.csv", 2, "INV-1,1.5,2026-01-02 10:00:00,true,1"),
+        ("stats", "raw/s1.csv", 3, "INV-2,,2026-01-03,false,99999999999"),
+        ("stats", "raw/s2.csv", 1, "Count,InvoiceNumber,Taxes,When,Flag"),
+        ("stats", "raw/s2.csv", 2, "3,INV-3,2,2026-02-01,TRUE"),
+        ("outbound", "raw/o.csv", 1, "id,c1,m1,a1"),
+        ("outbound", "raw/o.csv", 2, "INV-1,1,12:30,"),
+        ("outbound", "raw/o.csv", 3, "INV-2,2,0:45,"),
+    ]
+    df = spark.createDataFrame(lines, "extract string, src_file string, line_no int, line string")
+    got = {(r["extract"], r["column_name"]): r["inferred_type"]
+           for r in raw.infer_column_types(raw.prepare(df)).collect()}
+    assert got[("stats", "InvoiceNumber")] == "string"
+    assert got[("stats", "Taxes")] == "double"
+    assert got[("stats", "When")] == "timestamp"
+    assert got[("stats", "Flag")] == "boolean"
+    assert got[("stats", "Count")] == "bigint"
+    assert got[("outbound", "c1")] == "int"
+    assert got[("outbound", "m1")] == "string"
+    assert got[("outbound", "a1")] == "null"
