@@ -14,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from billfold import jobs
 
@@ -25,6 +25,7 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if fn.__module__ == jobs.__name__ and not name.startswith("_")
         and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
     }
 
 

@@ -13,7 +13,7 @@ from billfold.__main__ import available_jobs, main
 def test_jobs_are_listed():
     jobs = available_jobs()
     assert "statement_report" in jobs and "invoice_summary" in jobs
-    assert "register_invoices" in jobs or "bound_sections" not in jobs
+    assert "bound_sections" not in jobs
 
 
 def test_runs_a_job(spark, small_dir, capsys):
