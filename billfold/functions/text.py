@@ -44,3 +44,13 @@ def csv_field(col: Column) -> Column:
 def csv_line(*fields: Column) -> Column:
     """Comma-joined CSV fields; nulls become empty fields, never disappear."""
     return F.concat_ws(",", *[csv_field(f) for f in fields])
+
+
+def csv_number(col: Column) -> Column:
+    """A numeric CSV field: its text, or nothing for null. Numbers never need quotes."""
+    return F.coalesce(col.cast("string"), F.lit(""))
+
+
+def csv_join(*rendered: Column) -> Column:
+    """Join already rendered CSV fields with commas."""
+    return F.concat_ws(",", *rendered)

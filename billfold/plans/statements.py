@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.text import amount_text, csv_line
+from billfold.functions.text import amount_text, csv_field, csv_join, csv_line, csv_number
 from billfold.layout import (
     NONUSAGE,
     NONUSAGE_HEADER,
@@ -29,36 +29,54 @@ from billfold.plans.sections import placeholder_values
 from billfold.plans.summary import summary_value
 
 
+def _rendered(value: Column, dtype: str) -> Column:
+    """One measure as a CSV field: numbers as plain text, text quoted when needed."""
+    if dtype == "double":
+        return csv_number(amount_text(value))
+    if dtype == "int":
+        return csv_number(value)
+    return csv_field(value)
+
+
 def section_line_array(section: Section, chosen: Column) -> Column:
-    """The printed lines of one section for one invoice (see ``section_rows``)."""
-    blank = [F.lit(None)] * len(section.measures)
-    heading = csv_line(F.lit(section.heading), *blank)
+    """The printed lines of one section for one invoice (see ``section_rows``).
+
+    Labels are literal, so their CSV form is computed here once; only the
+    text measures go through quoting at run time.
+    """
+    heading = F.lit(_literal_field(section.heading) + "," * len(section.measures))
     details = [
-        csv_line(
-            F.lit(label),
-            *[
-                amount_text(chosen[f"g{i}_{m}"]) if dtype == "double" else chosen[f"g{i}_{m}"]
-                for m, dtype in section.measures
-            ],
+        csv_join(
+            F.lit(_literal_field(label)),
+            *[_rendered(chosen[f"g{i}_{m}"], dtype) for m, dtype in section.measures],
         )
         for i, label in enumerate(section.labels, start=1)
     ]
-    placeholder = csv_line(
+    placeholder = csv_join(
         F.lit(""),
-        *[amount_text(v) if dtype == "double" else v
-          for (_, dtype), v in zip(section.measures, placeholder_values(section))],
+        *[_rendered(v, dtype) for (_, dtype), v in zip(section.measures, placeholder_values(section))],
     )
     return F.when(chosen.isNotNull(), F.array(heading, *details)).otherwise(
         F.array(heading, placeholder)
     )
 
 
+def _literal_field(text: str) -> str:
+    """CSV form of a constant field, by the same rules as ``csv_field``."""
+    text = text.strip(" ")
+    if "," in text or '"' in text:
+        return '"' + text.replace('"', '""') + '"'
+    return text
+
+
 def summary_line_array() -> Column:
     """The nine printed summary lines of a gathered invoice."""
-    return F.array(*[
-        csv_line(F.lit(field), summary_value(field, F.col(f"{STATS}__{field}")))
-        for field in SUMMARY_FIELDS
-    ])
+    lines = []
+    for field in SUMMARY_FIELDS:
+        value = summary_value(field, F.col(f"{STATS}__{field}"))
+        rendered = csv_field(value) if field == "InvoiceNumber" else value
+        lines.append(csv_join(F.lit(_literal_field(field)), rendered))
+    return F.array(*lines)
 
 
 def statement_inputs(stats: DataFrame, bound: Mapping[str, DataFrame]) -> list:
