@@ -2,7 +2,7 @@
 
 A layout is data, not code. The default billing layout below reproduces the
 printed statement: its headings, detail labels and positional bindings are
-part of the report's contract and must stay exactly as written (including
+part of the printed statement format and must stay exactly as written (including
 the unclosed parenthesis of the three usage ``International`` labels).
 """
 

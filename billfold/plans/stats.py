@@ -48,7 +48,7 @@ def stats_column_lists(stats: DataFrame) -> DataFrame:
 
 
 def stats_joined_values(stats: DataFrame) -> DataFrame:
-    """Per invoice and column, the values' text joined with colons (as the old report)."""
+    """Per invoice and column, the values' text joined with colons, as delimited-text statements stored them."""
     lists = stats_column_lists(stats)
     rows = F.array(*[
         F.struct(
