@@ -185,3 +185,28 @@ def test_csv_values_cast_to_declared_types(spark):
     bad = dict(GOLDEN_CSV, **{"directoryassistance.csv": "id,c1,m1,a1\nINV-1001,1.5,12:30,4.5\n"})
     with pytest.raises(Exception, match="1.5"):
         jobs.csv_single_statement_report(spark, _csv_dir(bad), os.path.join(tempfile.mkdtemp(), "s.csv"))
+
+
+def test_csv_file_order_survives_many_splits(spark):
+    from pyspark.sql import functions as F
+
+    from billfold.sources.tables import read_csv_extract
+
+    folder = tempfile.mkdtemp()
+    path = os.path.join(folder, "outbound.csv")
+    # Made-up rows; the calls column records the line's position in the file.
+    with open(path, "w") as fh:
+        fh.write("id,c1,m1,a1,c2,m2,a2,c3,m3,a3\n")
+        for i in range(20000):
+            fh.write(f"INV-{i % 7},{i},1:00,1.0,1,1:00,1.0,1,1:00,1.0\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        df = read_csv_extract(spark, path)
+        assert df.rdd.getNumPartitions() > 5
+        got = [int(r["c1"]) for r in df.orderBy("src_file", "src_line").select("c1").collect()]
+        last = df.groupBy().agg(F.max_by("c1", F.struct("src_file", "src_line")).alias("c1")).collect()[0]["c1"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(range(20000))
+    assert int(last) == 19999
