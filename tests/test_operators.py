@@ -89,3 +89,19 @@ def test_gather_is_one_shuffle(spark, sf_dir):
     assert plan.count("Exchange hashpartitioning") == 1
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_key_variants_fold_ascii_case_and_spaces_only(spark):
+    from billfold.plans.audits import invoice_key_variants
+
+    # Made-up register and extract keys.
+    register = spark.createDataFrame(
+        [("INV-1", None, None, None), ("INV-ä2", None, None, None), ("INV-Ä3", None, None, None)],
+        "invoice_no string, account_no string, cycle_end date, issued_at timestamp_ntz",
+    )
+    keys = spark.createDataFrame(
+        [("outbound_usage", k, "f", 1, None) for k in [" inv-1 ", "INV-1", "inv-ä2", "inv-ä3", None, "INV-1\t"]],
+        "extract string, invoice_id string, src_file string, src_line int, extracted_at timestamp_ntz",
+    )
+    got = {(r["raw_key"], r["register_key"]) for r in invoice_key_variants(keys, register).collect()}
+    assert got == {(" inv-1 ", "INV-1"), ("inv-ä2", "INV-ä2")}
