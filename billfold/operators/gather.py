@@ -18,6 +18,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from billfold.operators.order import extract_order, first_non_null_value, last_value
 
@@ -49,6 +50,13 @@ def _payload(inp: Input):
     return F.struct(*[F.col(c) for c in cols])
 
 
+def _payload_type(inp: Input) -> StructType:
+    """The payload struct's type, read from the input's schema (no extra analysis)."""
+    cols = list(inp.columns) + (["src_file", "src_line"] if inp.choice == LAST else [])
+    schema = inp.df.schema
+    return StructType([StructField(c, schema[c].dataType, True) for c in cols])
+
+
 def gather(
     inputs: Sequence[Input], invoices: DataFrame | None = None, keyed: bool = True
 ) -> DataFrame:
@@ -58,9 +66,7 @@ def gather(
     and flags them in ``in_register``. With ``keyed=False`` all rows form one
     invoice, null keys included; otherwise rows with a null key are ignored.
     """
-    payload_types = {}
-    for inp in inputs:
-        payload_types[inp.name] = inp.df.select(_payload(inp).alias("p")).schema["p"].dataType
+    payload_types = {inp.name: _payload_type(inp) for inp in inputs}
 
     def tagged(df: DataFrame, tag: int, own: str | None) -> DataFrame:
         cols = [F.col(KEY).cast("string").alias(KEY), F.lit(tag).alias("_tag")]
