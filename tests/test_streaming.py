@@ -93,3 +93,71 @@ def test_statements_across_restart(spark):
     inv1 = [r["line"] for r in got.where(F.col("invoice_id") == "INV-1").orderBy("line_no").collect()]
     assert inv1[2] == "CurrentGrossCharges,10.0" and inv1[3] == "DiscountsPromotionsFees,-1.5"
     assert inv1[12] == "Domestic Switched,7,7:00,7.0"
+
+
+RAW_SCHEMA = "extract string, src_file string, line_no int, line string"
+
+# Made-up raw delivery files, one list of (line_no, text) per file.
+RAW_FILES = {
+    "raw/outbound/2026-06-01/a.csv": ("outbound", [
+        (1, "id,c1,m1,a1,c2,m2,a2,c3,m3,a3"),
+        (2, "INV-1,1,1:00,1.0,2,2:00,2.0,3,3:00,3.0"),
+        (3, ""),
+        (4, "INV-2,1.5,1:00,1,1,1:00,1,1,1:00,1"),
+    ]),
+    "raw/nonusage/2026-06-02/b.csv": ("nonusage", [
+        (1, "id,n1,m1,n2,m2,n3,m3,n4,m4"),
+        (2, "INV-1,1,2,3,4,5,6,7,8"),
+        (3, "INV-3,1,2"),
+    ]),
+    "raw/stats/2026-06-03/c.csv": ("stats", [
+        (1, "InvoiceNumber,Taxes,CurrentGrossCharges,DiscountsPromotionsFees,CurrentNetCharges,"
+            "PreviousBalance,PaymentsReceived,Adjustments,TotalBalance"),
+        (2, "INV-1,1,2,3,4,5,6,7,n/a"),
+        (3, "INV-2,1,2,3,4,5,6,7,8"),
+    ]),
+}
+
+
+def _raw_file(spark, folder, i, src):
+    extract, lines = RAW_FILES[src]
+    tmp = tempfile.mkdtemp()
+    rows = [(extract, src, n, text) for n, text in lines]
+    spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("overwrite").parquet(tmp)
+    part = [f for f in os.listdir(tmp) if f.startswith("part-")][0]
+    os.rename(os.path.join(tmp, part), os.path.join(folder, f"{i:04d}.parquet"))
+
+
+def test_raw_ingest_stream_loads_each_file_once(spark):
+    from billfold.sources import raw_lines as raw
+    from billfold.streaming import ingest
+
+    root = tempfile.mkdtemp()
+    source, out, ckpt = f"{root}/src", f"{root}/out", f"{root}/ckpt"
+    os.makedirs(source)
+    files = list(RAW_FILES)
+    _raw_file(spark, source, 0, files[0])
+    _raw_file(spark, source, 1, files[1])
+    ingest.run_extract_ingest(spark, source, out, ckpt, files_per_trigger=1)
+    # The first file is delivered again, with the third one.
+    _raw_file(spark, source, 2, files[0])
+    _raw_file(spark, source, 3, files[2])
+    ingest.run_extract_ingest(spark, source, out, ckpt, files_per_trigger=1)
+
+    batch_lines = spark.createDataFrame(
+        [(ex, src, n, text) for src, (ex, lines) in RAW_FILES.items() for n, text in lines], RAW_SCHEMA
+    )
+    prepared = raw.prepare(batch_lines)
+    status = ingest.read_output(spark, out, "status")
+    assert_same(
+        rows_of_spark(status.select("extract", "src_file", "line_no", "status", "reason")),
+        rows_of_spark(raw.line_status(prepared).select("extract", "src_file", "line_no", "status", "reason")),
+        "status",
+    )
+    assert_same(rows_of_spark(ingest.read_output(spark, out, "usage")),
+                rows_of_spark(raw.loaded_usage(prepared)), "usage")
+    assert_same(rows_of_spark(ingest.read_output(spark, out, "quarantine")),
+                rows_of_spark(raw.quarantine(prepared)), "quarantine")
+    reasons = {r["line_no"]: r["reason"] for r in ingest.read_output(spark, out, "quarantine").collect()
+               if r["extract"] == "stats"}
+    assert reasons == {2: "bad_number"}
