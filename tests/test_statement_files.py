@@ -71,3 +71,16 @@ def test_merge_source_errors(spark):
     with pytest.raises(SourceError):
         merge_files(spark, plain, os.path.join(base, "out2.csv"))
     assert not os.path.exists(os.path.join(base, "out1.csv"))
+
+
+def test_rerun_after_a_stop_publishes_only_its_own_statements(spark, small_dir):
+    base = tempfile.mkdtemp()
+    target = os.path.join(base, "run")
+    # A made-up leftover of a stopped run: a staging folder with a stray statement.
+    stale = os.path.join(base, "run.staging-0000", "statement=sdeadbeef")
+    os.makedirs(stale)
+    with open(os.path.join(stale, "part-00000.txt"), "w") as fh:
+        fh.write("Data,Value\nInvoiceNumber,STALE\n")
+    got = jobs.statement_report(spark, small_dir, target)
+    assert_same(rows_of_spark(got), rows_of_spark(jobs.statement_lines(spark, small_dir)), "rerun")
+    assert not os.path.exists(os.path.join(target, "statement=sdeadbeef"))
