@@ -30,6 +30,8 @@ DISCOUNT = 0.75
 PASSAGE = 8
 #: Labelled texts of either class whose features fit the final scale (a sample bound).
 SCALE_ROWS = 20_000
+#: Letter runs in a model, those that tell the classes apart most: a bound on what every task holds.
+MODEL_RUNS = 200_000
 #: Words whose value a task remembers; beyond it the memory starts anew.
 MEMORY_WORDS = 500_000
 _PAD, _END = "\x02", "\x03"
@@ -38,7 +40,7 @@ _words = re.compile(r"[^\W_]+").findall
 
 @dataclass
 class Model:
-    """Log-likelihood differences by letter run and, for letters never seen after it, by context."""
+    """Log-likelihood differences by letter run, and the weights of the scale; other runs tell nothing."""
 
     runs: dict[str, float]
     weights: np.ndarray
@@ -94,22 +96,20 @@ def _letter_values(words: DataFrame) -> dict[str, float]:
         seen = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{kind}_total"), F.lit(1))
         return seen + rest(kind) * F.col("p")
 
-    after = known.join(shared, F.substring("run", 2, ORDER - 1) == shared.shorter).select(
-        "run", F.log(probability("toxic") / probability("ordinary")).alias("value"))
-    unseen = known.select(context.alias("run"), F.log(rest("toxic") / rest("ordinary")).alias("value")).distinct()
-    # Runs hold letters only, so their number follows the alphabet and the vocabulary, not the rows.
-    rows = after.union(unseen.where("value <> 0")).toPandas()
-    return dict(zip(rows["run"], rows["value"].astype("float32").tolist(), strict=True))
+    told = known.join(shared, F.substring("run", 2, ORDER - 1) == shared.shorter).select(
+        "run",
+        F.log(probability("toxic") / probability("ordinary")).alias("value"),
+        (F.col("toxic") + F.col("ordinary")).alias("seen"),
+    ).withColumn("tells", F.abs("value") * F.col("seen"))
+    kept = min(1.0, MODEL_RUNS / max(1, known.count()))
+    least = told.agg(F.percentile_approx("tells", 1 - kept, 1000)).first()[0] or 0.0
+    rows = told.where(F.col("tells") > (least if kept < 1 else 0.0)).select("run", F.col("value").cast("float")).toPandas()
+    return dict(zip(rows["run"], rows["value"].tolist(), strict=True))
 
 
 def _word_value(word: str, runs: dict[str, float]) -> float:
     padded = _PAD * (ORDER - 1) + word + _END
-    value = 0.0
-    for i in range(len(word) + 1):
-        run = padded[i:i + ORDER]
-        known = runs.get(run)
-        value += runs.get(run[:-1], 0.0) if known is None else known
-    return value
+    return sum(runs.get(padded[i:i + ORDER], 0.0) for i in range(len(word) + 1))
 
 
 _seen: dict[str, float] = {}
