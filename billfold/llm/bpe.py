@@ -10,7 +10,7 @@ the ids of pieces it has seen.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +29,10 @@ PATTERN = (
 )
 #: Pieces remembered by a task; beyond it the memory starts anew.
 MEMORY_PIECES = 500_000
-#: Cells of one merge matrix.
-MATRIX_CELLS = 1 << 20
+#: Characters of texts whose new pieces are merged together.
+CHARS_AT_ONCE = 4_000_000
+#: Cells of one merge matrix; small enough to stay in a processor's cache.
+MATRIX_CELLS = 1 << 14
 _NONE = np.iinfo(np.int64).max
 
 
@@ -139,15 +141,24 @@ class Vocabulary:
                 self.seen[piece] = ids.astype("<u4").tobytes()
             start = end
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of ``text`` as little-endian 32-bit integers."""
-        pieces = _split(text)
-        if new := set(pieces).difference(self.seen):
-            if len(self.seen) > MEMORY_PIECES:
-                self.seen.clear()
-                new = set(pieces)
-            self.learn(new)
-        return b"".join(map(self.seen.__getitem__, pieces))
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Token ids of each text as little-endian 32-bit integers; new pieces of many texts are merged at once."""
+        group: list[list[str]] = []
+        size = 0
+        for text in texts:
+            group.append(_split(text))
+            size += len(text)
+            if size >= CHARS_AT_ONCE:
+                yield from self._encoded(group)
+                group, size = [], 0
+        yield from self._encoded(group)
+
+    def _encoded(self, group: list[list[str]]) -> Iterator[bytes]:
+        pieces = set().union(*group)
+        if len(self.seen) > MEMORY_PIECES:
+            self.seen.clear()
+        self.learn(pieces.difference(self.seen))
+        return (b"".join(map(self.seen.__getitem__, own)) for own in group)
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
@@ -181,7 +192,7 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame
     @pandas_udf("struct<ids: binary, decoded: binary>")
     def coded(texts: pd.Series) -> pd.DataFrame:
         vocabulary = _vocabulary(shared.value)
-        ids = [vocabulary.encode(x) for x in texts]
+        ids = list(vocabulary.encode(texts))
         return pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(x) for x in ids]})
 
     return (

@@ -31,14 +31,18 @@ def ranks():
         return bpe.parse_vocabulary(lines)
 
 
+def encoded(vocabulary: bpe.Vocabulary, text: str) -> bytes:
+    return next(vocabulary.encode([text]))
+
+
 def test_token_ids_equal_tiktoken(ranks):
     vocabulary = bpe.Vocabulary(ranks)
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     known = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     for text in ODD + random_texts(400, "abcdeé ñ.\n'st12  the") + random_texts(50, "".join(map(chr, range(33, 2500)))):
-        ids = np.frombuffer(vocabulary.encode(text), dtype="<u4").tolist()
+        ids = np.frombuffer(encoded(vocabulary, text), dtype="<u4").tolist()
         assert ids == known.encode_ordinary(text), repr(text)
-        assert vocabulary.decode(vocabulary.encode(text)) == text.encode()
+        assert vocabulary.decode(encoded(vocabulary, text)) == text.encode()
 
 
 def test_every_character_is_split_alike(ranks):
@@ -48,7 +52,7 @@ def test_every_character_is_split_alike(ranks):
 
     def differs(codes: list[int]) -> bool:
         text = "".join(f"a{chr(c)}1{chr(c)} {chr(c)}" for c in codes)
-        return np.frombuffer(vocabulary.encode(text), dtype="<u4").tolist() != known.encode_ordinary(text)
+        return np.frombuffer(encoded(vocabulary, text), dtype="<u4").tolist() != known.encode_ordinary(text)
 
     # The two libraries may know different versions of Unicode; characters assigned in both must agree.
     codes = [c for c in range(0x20000) if unicodedata.category(chr(c)) not in ("Cn", "Cs")]
