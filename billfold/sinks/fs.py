@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -91,13 +92,12 @@ def single_part_file(spark: SparkSession, folder: str) -> str:
     return parts[0]
 
 
-def count_data_files(spark: SparkSession, folder: str) -> int:
-    """Data files anywhere under ``folder`` (hidden and marker files excluded)."""
-    fs, p = _fs(spark, folder)
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            n += 1
-    return n
+def size_of(spark: SparkSession, path: str) -> int:
+    """Bytes of a file."""
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).getLen()
+
+
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that readers would take as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)

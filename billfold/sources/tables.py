@@ -136,6 +136,7 @@ def read_csv_extract(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

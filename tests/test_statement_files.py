@@ -9,7 +9,8 @@ import pytest
 
 from billfold import jobs
 from billfold.sinks.fs import SourceError, TargetExistsError
-from billfold.sinks.text import merge_files, read_single_file
+from billfold.sinks.text import assign_buckets, merge_files, read_single_file
+from billfold.sources.tables import read_csv_extract
 from tests.compare import assert_same, rows_of_spark
 
 
@@ -84,3 +85,31 @@ def test_rerun_after_a_stop_publishes_only_its_own_statements(spark, small_dir):
     got = jobs.statement_report(spark, small_dir, target)
     assert_same(rows_of_spark(got), rows_of_spark(jobs.statement_lines(spark, small_dir)), "rerun")
     assert not os.path.exists(os.path.join(target, "statement=sdeadbeef"))
+
+
+def test_every_bucket_is_used_at_any_size(spark):
+    for keys in (4, 5, 170, 1000):
+        rows = spark.range(keys).selectExpr("cast(id as string) as invoice_id")
+        sizes = [r["count"] for r in assign_buckets(rows.union(rows), 4).groupBy("bucket").count().collect()]
+        assert len(sizes) == 4 and sum(sizes) == keys and max(sizes) - min(sizes) <= 1
+
+
+def test_merge_takes_names_literally_and_skips_no_data(spark):
+    folder = tempfile.mkdtemp()
+    for name, text in (("a[1].csv", "one\n"), ("b.csv", "two\n"), ("_SUCCESS", "")):
+        with open(os.path.join(folder, name), "w") as out:
+            out.write(text)
+    merge_files(spark, folder, f"{folder}.merged")
+    with open(f"{folder}.merged") as merged:
+        assert merged.read() == "one\ntwo\n"
+    with open(os.path.join(folder, "_c.csv"), "w") as out:
+        out.write("three\n")
+    with pytest.raises(FileNotFoundError, match="_c.csv"):
+        merge_files(spark, folder, f"{folder}.merged-again")
+
+
+def test_doubled_quotes_in_csv_fields(spark):
+    path = os.path.join(tempfile.mkdtemp(), "made-up.csv")
+    with open(path, "w") as out:
+        out.write('id,c1\n"12 ""x"", 3",4\n')
+    assert read_csv_extract(spark, path).first()["id"] == '12 "x", 3'

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from billfold import jobs
-from billfold.sinks.tables import upsert_by_key
+from billfold.sinks import fs, tables
+from billfold.sinks.tables import read_keyed_table, upsert_by_key
 from tests.builders import write_tables
 from tests.compare import assert_same, rows_of_spark
 
@@ -59,3 +62,30 @@ def test_keyed_upsert_replaces_whole_keys_only(spark):
     for d, names in untouched.items():
         if d != f"bucket={a_bucket}":
             assert sorted(os.listdir(os.path.join(table, d))) == names
+
+
+def test_a_stop_at_any_step_loses_no_key(spark, monkeypatch):
+    schema = "k string, n int"
+    base = spark.createDataFrame([(k, 0) for k in "abcdefgh"], schema)
+    old, new = {k: 0 for k in "abcdefgh"}, {k: int(k == "a") for k in "abcdefgh"}
+    update = spark.createDataFrame([("a", 1)], schema)
+
+    def held(table):
+        return {r["k"]: r["n"] for r in read_keyed_table(spark, table).collect()}
+
+    def stopped(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    for module, step, expected in ((tables, "write_table", old), (tables, "_move_in", new), (fs, "remove_own", new)):
+        table = os.path.join(tempfile.mkdtemp(), "t")
+        upsert_by_key(spark, table, base, "k", 2)
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            patch.setattr(module, step, stopped)
+            upsert_by_key(spark, table, update, "k", 2)
+        assert held(table) == expected
+        if step == "_move_in":  # stopped while a bucket was being replaced: its folder is gone
+            bucket = read_keyed_table(spark, table).where("k = 'a'").first()["bucket"]
+            shutil.rmtree(os.path.join(table, f"bucket={bucket}"))
+            assert held(table) == new
+        upsert_by_key(spark, table, spark.createDataFrame([("b", 2)], schema), "k", 2)
+        assert held(table) == {**expected, "b": 2}
