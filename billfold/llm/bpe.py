@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from billfold.llm.frames import text_or_empty
+from billfold.llm.frames import text_or_empty, unused
 
 #: The split pattern of the vocabulary files. White space is spelled as the Unicode property.
 PATTERN = (
@@ -195,8 +195,9 @@ def encode(df: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame
         ids = list(vocabulary.encode(texts))
         return pd.DataFrame({"ids": ids, "decoded": [vocabulary.decode(x) for x in ids]})
 
+    both = unused(df, "_coded")
     return (
-        df.withColumn("_coded", coded(text_or_empty(text)))
-        .withColumns({"token_ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")})
-        .drop("_coded")
+        df.withColumn(both, coded(text_or_empty(text)))
+        .withColumns({"token_ids": F.col(both).ids, "decoded": F.col(both).decoded})
+        .drop(both)
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.frames import saved, sized, text_or_empty
+from billfold.llm.frames import saved, sized, text_or_empty, unused
 
 #: Words of a window. A document is cut into windows side by side and a question into
 #: windows at every word, so any 2 * WINDOW - 1 words in common hold a common window.
@@ -122,5 +122,6 @@ def _matched(pairs: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a question of ``benchmark``; null and empty texts stay."""
-    found = saved(find_benchmark(docs, benchmark).select(F.col("row").alias("_row")).distinct())
-    return docs.withColumn("_row", _row()).join(sized(found, SENT_ROWS), "_row", "left_anti").drop("_row")
+    found = saved(find_benchmark(docs, benchmark).select("row").distinct())
+    row = unused(docs, "_row")
+    return docs.withColumn(row, _row()).join(sized(found.toDF(row), SENT_ROWS), row, "left_anti").select(docs.columns)

@@ -77,7 +77,7 @@ def _sampled(df: DataFrame) -> np.ndarray:
     part = df if n <= SAMPLE_ROWS else df.where(
         F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(1e6 * SAMPLE_ROWS / n))
     rows = _features_of(part.limit(2 * SAMPLE_ROWS)).select("_features").toPandas()["_features"].tolist()
-    return _expand(np.array(rows, dtype=float).reshape(len(rows), -1))
+    return _expand(np.array(rows, dtype=float).reshape(len(rows), len(features(""))))
 
 
 def _expand(x: np.ndarray) -> np.ndarray:
@@ -136,7 +136,7 @@ def score(df: DataFrame, model: Model) -> DataFrame:
 
     @pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        x = _expand(np.array([features(t) for t in texts], dtype=float).reshape(len(texts), -1))
+        x = _expand(np.array([features(t) for t in texts], dtype=float).reshape(len(texts), len(features(""))))
         total = model.weights[0] + ((x - model.centre) / model.scale) @ model.weights[1:]
         return pd.Series(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from billfold.llm.components import connected_components
-from billfold.llm.frames import saved, text_or_empty
+from billfold.llm.frames import saved, text_or_empty, unused
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -198,4 +198,6 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_bits)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
     stay = grouped.groupBy("_group").agg(first.alias("first")).select("first._row")
-    return docs.withColumn("_row", _row_key()).join(stay, "_row").dropDuplicates(["_row"]).drop("_row")
+    row = unused(docs, "_row")
+    kept = docs.withColumn(row, _row_key()).join(stay.toDF(row), row).dropDuplicates([row])
+    return kept.select(docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from billfold.llm.frames import saved, text_or_empty
+from billfold.llm.frames import saved, text_or_empty, unused
 from billfold.llm.logistic import fit_logistic, sigmoid
 
 ORDER = 6
@@ -146,18 +146,18 @@ def fit(labelled: DataFrame) -> Model:
     words = rows.where(counted).select("label", word).groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
     runs = _letter_values(words)
-    sample = features_of(rows.where(~counted).limit(SCALE_ROWS), runs).select("label", "_features").toPandas()
-    return Model(runs, fit_logistic(np.array(sample["_features"].tolist()).reshape(-1, 3), sample["label"].to_numpy()))
+    sample = _with_features(rows.where(~counted).limit(SCALE_ROWS), runs, "features").select("label", "features").toPandas()
+    return Model(runs, fit_logistic(np.array(sample["features"].tolist()).reshape(-1, 3), sample["label"].to_numpy()))
 
 
-def features_of(df: DataFrame, runs: dict[str, float]) -> DataFrame:
+def _with_features(df: DataFrame, runs: dict[str, float], name: str) -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(runs)
 
     @pandas_udf("array<double>")
     def found(texts: pd.Series) -> pd.Series:
         return pd.Series([features(x, shared.value) for x in texts], dtype=object)
 
-    return df.withColumn("_features", found(text_or_empty()))
+    return df.withColumn(name, found(text_or_empty()))
 
 
 def score(df: DataFrame, model: Model) -> DataFrame:
@@ -167,7 +167,8 @@ def score(df: DataFrame, model: Model) -> DataFrame:
     existing column of that name is replaced; others pass through.
     """
     bias, *weights = model.weights.tolist()
+    name = unused(df, "_features")
     total = F.lit(bias)
     for i, weight in enumerate(weights):
-        total = total + F.col("_features")[i] * weight
-    return features_of(df, model.runs).withColumn("toxicity", sigmoid(total)).drop("_features")
+        total = total + F.col(name)[i] * weight
+    return _with_features(df, model.runs, name).withColumn("toxicity", sigmoid(total)).drop(name)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from billfold.llm.frames import text_or_empty
+from billfold.llm.frames import text_or_empty, unused
 
 GRAM = 16
 WINDOW = 32
@@ -106,10 +106,11 @@ def fingerprints(df: DataFrame, text: str = "text") -> DataFrame:
         rows = [marks(x or "") for x in texts]
         return pd.DataFrame({"marks": [h.astype(np.int64) for h, _ in rows], "positions": [p for _, p in rows]})
 
+    both = unused(df, "_found")
     return (
-        df.withColumn("_found", found(text))
-        .withColumns({"marks": F.col("_found.marks"), "mark_positions": F.col("_found.positions")})
-        .drop("_found")
+        df.withColumn(both, found(text))
+        .withColumns({"marks": F.col(both).marks, "mark_positions": F.col(both).positions})
+        .drop(both)
     )
 
 
