@@ -46,9 +46,6 @@ EVEN_QUOTES_AHEAD = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
 # Quoted sections (doubled quotes inside), unquoted runs, or a lone quote.
 QUOTE_TOKENS = '"(?:[^"]|"")*+"|[^"]++|"'
 
-SECTIONS_BY_RAW = {s.raw_name: s for s in USAGE_SECTIONS + (NONUSAGE,)}
-RAW_USAGE = tuple(s.raw_name for s in USAGE_SECTIONS)
-
 
 def clean_text(line: Column, line_no: Column) -> Column:
     """The line without a trailing carriage return and, on line 1, a leading byte-order mark."""
@@ -108,30 +105,36 @@ def _field(i: int) -> Column:
     return F.get(F.col("fields"), i)
 
 
-def classify_stats(prepared: DataFrame) -> DataFrame:
-    """Stats data lines with typed values and a status; binding by header name."""
-    data = prepared.where((F.col("extract") == STATS_RAW_NAME) & (F.col("kind") == "data"))
-    # One header row per file; with AQE the join becomes a broadcast when the
-    # header side is small and stays a shuffle join (split when skewed) otherwise.
-    joined = data.join(headers(prepared.where(F.col("extract") == STATS_RAW_NAME)), "src_file", "left")
+def _with_stats_headers(lines: DataFrame, prepared: DataFrame) -> DataFrame:
+    """``lines`` with the ``header_fields`` of their stats file, null for other extracts.
+
+    There is one header row per file; with AQE the join becomes a broadcast when the
+    header side is small and stays a shuffle join (split when skewed) otherwise.
+    """
+    return lines.join(headers(prepared.where(F.col("extract") == STATS_RAW_NAME)), "src_file", "left")
+
+
+def _stats_checks() -> tuple[Column, dict[str, Column]]:
+    """The first reason a stats line fails, and its values bound by header name."""
     positions = {c: F.array_position(F.col("header_fields"), F.lit(c)) for c in SUMMARY_FIELDS}
     missing = reduce(lambda a, b: a | b, [p == 0 for p in positions.values()])
     missing = F.col("header_fields").isNull() | missing
-    values = {c: F.when(p > 0, F.element_at(F.col("fields"), p.cast("int"))) for c, p in positions.items()}
+    values = {c: F.when(p > 0, F.get(F.col("fields"), p.cast("int") - 1)) for c, p in positions.items()}
     field_count = F.size("fields") != F.size("header_fields")
-    amount_checks = [
-        (positions[c], values[c].isNotNull() & ~is_decimal_text(values[c])) for c in SUMMARY_FIELDS[1:]
-    ]
-    # The first bad field from the left is the bound amount with the smallest position.
-    first_bad = F.array_min(F.array(*[F.when(bad, pos) for pos, bad in amount_checks]))
-    reason = _first_reason([
-        (missing, MISSING_COLUMN),
-        (field_count, FIELD_COUNT),
-        (first_bad.isNotNull(), BAD_NUMBER),
-    ])
+    bad_number = reduce(
+        lambda a, b: a | b, [values[c].isNotNull() & ~is_decimal_text(values[c]) for c in SUMMARY_FIELDS[1:]]
+    )
+    reason = _first_reason([(missing, MISSING_COLUMN), (field_count, FIELD_COUNT), (bad_number, BAD_NUMBER)])
+    return reason, values
+
+
+def classify_stats(prepared: DataFrame) -> DataFrame:
+    """Stats data lines with typed values and a status; binding by header name."""
+    data = prepared.where((F.col("extract") == STATS_RAW_NAME) & (F.col("kind") == "data"))
+    reason, values = _stats_checks()
     typed = [values["InvoiceNumber"].alias("InvoiceNumber")]
     typed += [F.when(reason.isNull(), values[c]).cast("double").alias(c) for c in SUMMARY_FIELDS[1:]]
-    return joined.select(
+    return _with_stats_headers(data, prepared).select(
         "extract", "src_file", "line_no", "line",
         F.when(reason.isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED)).alias("status"),
         reason.alias("reason"), *typed,
@@ -183,28 +186,23 @@ def classify_nonusage(prepared: DataFrame) -> DataFrame:
     return classify_positional(prepared, NONUSAGE)
 
 
-def _status_only(df: DataFrame) -> DataFrame:
-    return df.select("extract", "src_file", "line_no", "line", "status", "reason")
+def _classified(prepared: DataFrame) -> DataFrame:
+    """Every prepared line with ``status`` and ``reason``; its extract chooses the checks, so lines are read once."""
+    reason = F.lit("unknown_extract")
+    for section in USAGE_SECTIONS + (NONUSAGE,):
+        reason = F.when(F.col("extract") == section.raw_name, _positional_checks(section)[0]).otherwise(reason)
+    reason = F.when(F.col("extract") == STATS_RAW_NAME, _stats_checks()[0]).otherwise(reason)
+    is_data = F.col("kind") == "data"
+    return (
+        _with_stats_headers(prepared, prepared)
+        .withColumn("reason", F.when(is_data, reason))
+        .withColumn("status", F.when(~is_data, F.col("kind")).when(F.col("reason").isNull(), LOADED).otherwise(QUARANTINED))
+    )
 
 
 def line_status(prepared: DataFrame) -> DataFrame:
     """Every line with its status (header, blank, loaded, quarantined) and reason."""
-    non_data = prepared.where(F.col("kind") != "data").select(
-        "extract", "src_file", "line_no", "line",
-        F.col("kind").alias("status"), F.lit(None).cast("string").alias("reason"),
-    )
-    parts = [
-        non_data,
-        _status_only(classify_stats(prepared)),
-        _status_only(classify_usage(prepared)),
-        _status_only(classify_nonusage(prepared)),
-    ]
-    known = [STATS_RAW_NAME, *RAW_USAGE, NONUSAGE.raw_name]
-    unknown = prepared.where((F.col("kind") == "data") & ~F.col("extract").isin(known)).select(
-        "extract", "src_file", "line_no", "line",
-        F.lit(QUARANTINED).alias("status"), F.lit("unknown_extract").alias("reason"),
-    )
-    return reduce(lambda a, b: a.unionByName(b), parts + [unknown])
+    return _classified(prepared).select("extract", "src_file", "line_no", "line", "status", "reason")
 
 
 def loaded_stats(prepared: DataFrame) -> DataFrame:
@@ -243,16 +241,15 @@ def quarantine(prepared: DataFrame) -> DataFrame:
 
 def file_validation(prepared: DataFrame) -> DataFrame:
     """One row per delivered file: header width and how its lines were routed."""
-    status = line_status(prepared)
-    per_file = status.groupBy("extract", "src_file").agg(
+    per_file = _classified(prepared).groupBy("extract", "src_file").agg(
+        F.max(F.when(F.col("kind") == HEADER, F.size("fields"))).alias("header_fields"),
         F.count_if(F.col("status").isin(LOADED, QUARANTINED)).alias("data_lines"),
         F.count_if(F.col("status") == LOADED).alias("loaded"),
         F.count_if(F.col("status") == QUARANTINED).alias("quarantined"),
         F.count_if(F.col("status") == BLANK).alias("blank_lines"),
         F.count_if(F.col("status") != HEADER).alias("_after_header"),
     )
-    widths = headers(prepared).select("src_file", F.size("header_fields").cast("int").alias("header_fields"))
-    return per_file.join(widths, "src_file", "left").select(
+    return per_file.select(
         "extract", "src_file", "header_fields", "data_lines", "loaded", "quarantined", "blank_lines",
         (F.col("_after_header") == 0).alias("header_only"),
     )

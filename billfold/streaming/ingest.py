@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,15 @@ from billfold.sinks import fs
 from billfold.sources import raw_lines as raw
 from billfold.streaming.sources import delivery_stream, run_until_caught_up
 
-OUTPUTS = ("status", "stats", "usage", "nonusage", "quarantine")
+LINES_SCHEMA = "extract string, src_file string, line_no int, line string"
+#: What a run writes, by table name: rows made of a batch's prepared lines.
+OUTPUTS = {
+    "status": lambda prepared: raw.line_status(prepared).drop("line"),
+    "stats": raw.loaded_stats,
+    "usage": raw.loaded_usage,
+    "nonusage": raw.loaded_nonusage,
+    "quarantine": raw.quarantine,
+}
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -30,34 +39,30 @@ def run_extract_ingest(
 
     Batches take whole delivery files, so a file's header travels with its
     data lines. A file already loaded by an earlier batch (delivered again) is
-    skipped; a replayed batch overwrites its own output.
+    skipped, by the list of loaded file names under ``out_root/files``; a
+    replayed batch overwrites its own output. Each batch is parsed once.
     """
-    lines = delivery_stream(
-        spark, source, "extract string, src_file string, line_no int, line string", files_per_trigger
-    )
+    lines = delivery_stream(spark, source, LINES_SCHEMA, files_per_trigger)
+    files = f"{out_root}/files"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        status_path = f"{out_root}/status"
-        fresh = batch
-        if fs.exists(session, status_path):
-            seen = (
-                session.read.parquet(status_path)
-                .where(F.col("batch_id") < batch_id)
-                .select("src_file")
-                .distinct()
-            )
-            fresh = batch.join(seen, "src_file", "left_anti")
-        fresh = fresh.dropDuplicates(["src_file", "line_no"])
-        prepared = raw.prepare(fresh)
-        _write_batch(raw.line_status(prepared).drop("line"), status_path, batch_id)
-        _write_batch(raw.loaded_stats(prepared), f"{out_root}/stats", batch_id)
-        _write_batch(raw.loaded_usage(prepared), f"{out_root}/usage", batch_id)
-        _write_batch(raw.loaded_nonusage(prepared), f"{out_root}/nonusage", batch_id)
-        _write_batch(raw.quarantine(prepared), f"{out_root}/quarantine", batch_id)
+        if fs.exists(session, files):
+            loaded = session.read.schema("src_file string, batch_id int").parquet(files)
+            batch = batch.join(loaded.where(F.col("batch_id") < batch_id), "src_file", "left_anti")
+        prepared = raw.prepare(batch.dropDuplicates(["src_file", "line_no"])).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, rows in OUTPUTS.items():
+                _write_batch(rows(prepared), f"{out_root}/{name}", batch_id)
+            # Last, so that a batch stopped half-way is loaded again.
+            _write_batch(prepared.select("src_file").distinct(), files, batch_id)
+        finally:
+            prepared.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(load), checkpoint)
 
 
 def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/{name}").drop("batch_id")
+    """One of the OUTPUTS of a run, also if it has received no rows."""
+    schema = OUTPUTS[name](raw.prepare(spark.createDataFrame([], LINES_SCHEMA))).schema
+    return spark.read.schema(schema).parquet(f"{out_root}/{name}").select(schema.names)
