@@ -96,25 +96,27 @@ def extract_rows_per_invoice(keys: DataFrame) -> DataFrame:
     )
 
 
-def key_row_counts(keys: DataFrame) -> DataFrame:
-    """Stored rows per extract and key, with each extract's total (null keys included)."""
-    counts = keys.groupBy("extract", "invoice_id").agg(F.count(F.lit(1)).alias("rows"))
-    totals = counts.groupBy("extract").agg(F.sum("rows").alias("total"))
-    # One row per extract: the broadcast side is bounded by the number of extracts.
-    return counts.where(F.col("invoice_id").isNotNull()).join(F.broadcast(totals), "extract")
-
-
 def top_invoices_by_rows(keys: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` keys by stored rows per extract, ties by key (byte order)."""
-    counts = key_row_counts(keys)
-    w = Window.partitionBy("extract").orderBy(F.col("rows").desc(), F.col("invoice_id").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select(
-            "extract", "rank", "invoice_id", "rows",
-            (F.col("rows") / F.col("total")).alias("share"),
-        )
+    """The ``top`` keys by stored rows per extract, ties by key (byte order).
+
+    Shares are of all the extract's rows, null keys included. Rows are counted by key
+    and by extract in one aggregate. The extract's own count sorts before its keys, so
+    that the ranking, which Spark limits before the shuffle, carries the total along.
+    """
+    counts = keys.groupingSets([["extract", "invoice_id"], ["extract"]], "extract", "invoice_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.grouping("invoice_id").alias("_whole")
+    )
+    extract = Window.partitionBy("extract")
+    order = extract.orderBy(F.col("_whole").desc(), F.col("rows").desc(), F.col("invoice_id").asc())
+    first = (
+        counts.where((F.col("_whole") == 1) | F.col("invoice_id").isNotNull())
+        .withColumn("_place", F.row_number().over(order))
+        .where(F.col("_place") <= top + 1)
+        .withColumn("_total", F.max(F.when(F.col("_whole") == 1, F.col("rows"))).over(extract))
+    )
+    return first.where(F.col("_whole") == 0).select(
+        "extract", (F.col("_place") - 1).alias("rank"), "invoice_id", "rows",
+        (F.col("rows") / F.col("_total")).alias("share"),
     )
 
 
