@@ -29,6 +29,7 @@ from billfold.layout import (
 from billfold.operators.scan import global_offsets
 from billfold.plans import analytics as an
 from billfold.plans import audits as au
+from billfold.plans import billing as bl
 from billfold.plans import maintenance as mt
 from billfold.plans import sections as sec
 from billfold.plans import statements as st
@@ -41,7 +42,7 @@ from billfold.sinks.text import (
     merge_files,
     read_bucket_files,
     read_single_file,
-    read_statement_files,
+    read_statement_lines,
     write_bucket_files,
     write_single_file,
     write_statement_files,
@@ -154,12 +155,12 @@ def statement_report(spark: SparkSession, tables_dir: str, target: str | None =
 
     Reads the register and the seven extracts with declared types (an extract
     narrower than its layout is rejected), writes ``target`` (default: a fresh
-    run folder under the shared checkpoint folder) and returns the lines read
-    back from the files. An existing target is refused and left unchanged.
+    run folder under the shared checkpoint folder) and returns the written
+    lines. An existing target is refused and left unchanged.
     """
     target = target or run_dir(spark, "statement_report")
     write_statement_files(spark, statement_lines(spark, tables_dir), target, partitioned_by_key=True)
-    return read_statement_files(spark, target)
+    return read_statement_lines(spark, target)
 
 
 def statement_report_bucketed(
@@ -184,11 +185,11 @@ def cycle_statement_report(
     cycle = register.where(F.col("cycle_end") == F.to_date(F.lit(cycle_end))).select(
         F.col("invoice_no").alias("invoice_id")
     )
-    g = st.gathered_statements(read_stats(spark, tables_dir), bound_sections(spark, tables_dir), cycle)
-    lines = st.explode_lines(g.where(F.col("in_register")))
+    stats, bound = _rows_of(cycle, read_stats(spark, tables_dir), bound_sections(spark, tables_dir))
+    lines = st.statement_lines(stats, bound, cycle)
     target = target or f"{run_dir(spark, 'cycle_statement_report')}/cycle_end={cycle_end}"
     write_statement_files(spark, lines, target, partitioned_by_key=True)
-    return read_statement_files(spark, target)
+    return read_statement_lines(spark, target)
 
 
 def combined_statement_file(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -482,7 +483,7 @@ def raw_statement_report(
     target = target or run_dir(spark, "raw_statement_report")
     lines = raw_statement_lines(spark, tables_dir, cycle_end)
     write_statement_files(spark, lines, target, partitioned_by_key=True)
-    return read_statement_files(spark, target)
+    return read_statement_lines(spark, target)
 
 
 def raw_single_statement_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -528,22 +529,25 @@ def _split_inputs(spark: SparkSession, tables_dir: str, before: str):
     )
 
 
+def _rows_of(invoices: DataFrame, stats: DataFrame, bound: dict) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The extract rows of ``invoices``, by a semi join that becomes a broadcast when the list is small."""
+    named = invoices.select(F.col("invoice_id").alias("InvoiceNumber"))
+    return (
+        stats.join(named, "InvoiceNumber", "left_semi"),
+        {table: rows.join(invoices, "invoice_id", "left_semi") for table, rows in bound.items()},
+    )
+
+
 def upsert_statements(
     spark: SparkSession, table: str, stats: DataFrame, bound: dict, delta_keys: DataFrame, buckets: int
 ) -> None:
     """Rebuild the statements of ``delta_keys`` from all their rows and replace them in ``table``.
 
-    Extract rows are first reduced to the touched invoices (a semi join, which
-    becomes a broadcast when the delta is small), so the per-invoice gather
-    only shuffles their rows.
+    Extract rows are first reduced to the touched invoices, so the per-invoice
+    gather only shuffles their rows.
     """
     touched = delta_keys.where(F.col("invoice_id").isNotNull()).distinct()
-
-    def sel(df: DataFrame) -> DataFrame:
-        return df.join(touched, "invoice_id", "left_semi")
-
-    stats_t = stats.join(touched.withColumnRenamed("invoice_id", "InvoiceNumber"), "InvoiceNumber", "left_semi")
-    rebuilt = st.statement_lines(stats_t, {k: sel(v) for k, v in bound.items()}, touched)
+    rebuilt = st.statement_lines(*_rows_of(touched, stats, bound), touched)
     upsert_by_key(spark, table, rebuilt, "invoice_id", buckets)
 
 
@@ -554,8 +558,7 @@ def statement_upsert(
     """Build statements from deliveries before ``before``, then upsert the later deliveries.
 
     Invoices with a later row in any extract are rebuilt from all their rows;
-    the rest keep their base statements. The delta is applied twice to show
-    that reapplying it changes nothing. Returns the final table.
+    the rest keep their base statements. Returns the final table.
     """
     target = target or run_dir(spark, "statement_upsert")
     register = register_invoices(spark, tables_dir)
@@ -569,8 +572,7 @@ def statement_upsert(
         [d_stats.select(F.col("InvoiceNumber").alias("invoice_id"))]
         + [v.select("invoice_id") for v in d_bound.values()],
     )
-    for _ in range(2):
-        upsert_statements(spark, target, a_stats, a_bound, delta_keys, buckets)
+    upsert_statements(spark, target, a_stats, a_bound, delta_keys, buckets)
     return spark.read.parquet(target).select("invoice_id", "line_no", "line")
 
 
@@ -595,8 +597,30 @@ def statement_changes(spark: SparkSession, tables_dir: str, since: str = "2026-0
     ``since`` with its statement built from all rows, to review a rerun before
     sending it. Only invoices whose statements differ are returned.
     """
-    register = register_invoices(spark, tables_dir)
-    (b_stats, b_bound), _, (a_stats, a_bound) = _split_inputs(spark, tables_dir, since)
-    before = st.gathered_statements(b_stats, b_bound, register)
-    after = st.gathered_statements(a_stats, a_bound, register)
-    return st.statement_changes(before, after)
+    return st.statement_changes(st.gathered_statements(
+        read_stats(spark, tables_dir), bound_sections(spark, tables_dir), register_invoices(spark, tables_dir),
+        earlier=mt.delivery_date(F.col("src_file")) < F.to_date(F.lit(since)),
+    ))
+
+
+# --- billing figures ---------------------------------------------------------
+
+def _first_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bl.first_totals(read_stats(spark, tables_dir), raw.loaded_stats(_prepared(spark, tables_dir)))
+
+
+def cycle_billing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was billed, paid and is outstanding per billing cycle."""
+    return bl.cycle_billing_totals(read_register(spark, tables_dir), _first_totals(spark, tables_dir))
+
+
+def account_billing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's invoices in order, with the balance carried over and the change in charges."""
+    return bl.account_billing_history(read_register(spark, tables_dir), _first_totals(spark, tables_dir))
+
+
+def statement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each statement's totals add up, and how its printed charges compare with its gross charges."""
+    return bl.statement_reconciliation(st.gathered_statements(
+        read_stats(spark, tables_dir), bound_sections(spark, tables_dir), register_invoices(spark, tables_dir)
+    ))

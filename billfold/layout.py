@@ -100,7 +100,6 @@ NONUSAGE = Section(
 
 USAGE_SECTIONS = (OUTBOUND, INBOUND, DIRECTORY, CALLING_CARD, RING_TO)
 ALL_SECTIONS = USAGE_SECTIONS + (NONUSAGE,)
-SECTIONS_BY_TABLE = {s.table: s for s in ALL_SECTIONS}
 
 STATS_TABLE = "invoice_stats"
 STATS_RAW_NAME = "stats"

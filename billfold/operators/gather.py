@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -25,6 +25,7 @@ from billfold.operators.order import extract_order, first_non_null_value, last_v
 KEY = "invoice_id"
 LAST = "last"
 FIRST_NON_NULL = "first_non_null"
+EARLIER = "earlier_"
 
 
 @dataclass(frozen=True)
@@ -58,13 +59,15 @@ def _payload_type(inp: Input) -> StructType:
 
 
 def gather(
-    inputs: Sequence[Input], invoices: DataFrame | None = None, keyed: bool = True
+    inputs: Sequence[Input], invoices: DataFrame | None = None, keyed: bool = True, earlier: Column | None = None
 ) -> DataFrame:
     """One row per invoice with each input's chosen values.
 
     ``invoices`` (column ``invoice_id``) adds invoices that have no input rows
     and flags them in ``in_register``. With ``keyed=False`` all rows form one
     invoice, null keys included; otherwise rows with a null key are ignored.
+    With ``earlier``, a condition on ``src_file``, every choice and count is made a
+    second time among the rows that meet it, in columns named ``EARLIER`` + name.
     """
     payload_types = {inp.name: _payload_type(inp) for inp in inputs}
 
@@ -87,18 +90,23 @@ def gather(
     union = reduce(lambda a, b: a.unionByName(b), parts)
 
     tag, order = F.col("_tag"), F.col("_ord")
+    among = {"": F.lit(True)}
+    if earlier is not None:
+        union = union.withColumn("src_file", F.col("_ord.src_file")).withColumn("_earlier", earlier).drop("src_file")
+        among[EARLIER] = F.coalesce("_earlier", F.lit(False))
     aggs = []
-    for i, inp in enumerate(inputs):
-        p = F.col(f"_p_{inp.name}")
-        mine = tag == F.lit(i)
-        if inp.choice == LAST:
-            aggs.append(last_value(p, F.when(mine, order)).alias(inp.name))
-        else:
-            for c in inp.columns:
-                aggs.append(
-                    first_non_null_value(p[c], F.when(mine, order)).alias(f"{inp.name}__{c}")
-                )
-        aggs.append(F.count_if(mine).alias(f"{inp.name}_rows"))
+    for prefix, wanted in among.items():
+        for i, inp in enumerate(inputs):
+            p = F.col(f"_p_{inp.name}")
+            mine = (tag == F.lit(i)) & wanted
+            if inp.choice == LAST:
+                aggs.append(last_value(p, F.when(mine, order)).alias(f"{prefix}{inp.name}"))
+            else:
+                for c in inp.columns:
+                    aggs.append(
+                        first_non_null_value(p[c], F.when(mine, order)).alias(f"{prefix}{inp.name}__{c}")
+                    )
+            aggs.append(F.count_if(mine).alias(f"{prefix}{inp.name}_rows"))
     if invoices is not None and keyed:
         aggs.append(F.bool_or(tag == F.lit(-1)).alias("in_register"))
     if keyed:

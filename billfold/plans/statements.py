@@ -23,7 +23,7 @@ from billfold.layout import (
     USAGE_SECTIONS,
     Section,
 )
-from billfold.operators.gather import gather
+from billfold.operators.gather import EARLIER, gather
 from billfold.plans.inputs import STATS, section_input, stats_input
 from billfold.plans.sections import placeholder_values
 from billfold.plans.summary import summary_value
@@ -69,11 +69,11 @@ def _literal_field(text: str) -> str:
     return text
 
 
-def summary_line_array() -> Column:
+def summary_line_array(prefix: str = "") -> Column:
     """The nine printed summary lines of a gathered invoice."""
     lines = []
     for field in SUMMARY_FIELDS:
-        value = summary_value(field, F.col(f"{STATS}__{field}"))
+        value = summary_value(field, F.col(f"{prefix}{STATS}__{field}"))
         rendered = csv_field(value) if field == "InvoiceNumber" else value
         lines.append(csv_join(F.lit(_literal_field(field)), rendered))
     return F.array(*lines)
@@ -85,16 +85,24 @@ def statement_inputs(stats: DataFrame, bound: Mapping[str, DataFrame]) -> list:
     return [stats_input(stats)] + [section_input(s, bound[s.table]) for s in sections]
 
 
-def statement_line_array() -> Column:
-    """All lines of one gathered invoice's statement, in print order."""
-    return F.concat(
+def statement_parts(prefix: str = "") -> list[Column]:
+    """The line arrays of one gathered invoice's headers, summary and sections, in print order.
+
+    ``prefix`` selects among the choices that ``gather`` made.
+    """
+    return [
         F.array(F.lit(SUMMARY_HEADER)),
-        summary_line_array(),
+        summary_line_array(prefix),
         F.array(F.lit(USAGE_HEADER)),
-        *[section_line_array(s, F.col(s.raw_name)) for s in USAGE_SECTIONS],
+        *[section_line_array(s, F.col(f"{prefix}{s.raw_name}")) for s in USAGE_SECTIONS],
         F.array(F.lit(NONUSAGE_HEADER)),
-        section_line_array(NONUSAGE, F.col(NONUSAGE.raw_name)),
-    )
+        section_line_array(NONUSAGE, F.col(f"{prefix}{NONUSAGE.raw_name}")),
+    ]
+
+
+def statement_line_array() -> Column:
+    """All lines of one gathered invoice's statement, in print order."""
+    return F.concat(*statement_parts())
 
 
 def statement_line_count() -> Column:
@@ -111,10 +119,11 @@ def statement_line_count() -> Column:
 
 
 def gathered_statements(
-    stats: DataFrame, bound: Mapping[str, DataFrame], invoices: DataFrame | None, keyed: bool = True
+    stats: DataFrame, bound: Mapping[str, DataFrame], invoices: DataFrame | None, keyed: bool = True,
+    earlier: Column | None = None,
 ) -> DataFrame:
-    """One row per invoice with every input's chosen values."""
-    return gather(statement_inputs(stats, bound), invoices, keyed=keyed)
+    """One row per invoice with every input's chosen values (see ``gather``)."""
+    return gather(statement_inputs(stats, bound), invoices, keyed=keyed, earlier=earlier)
 
 
 def explode_lines(gathered: DataFrame, keyed: bool = True) -> DataFrame:
@@ -198,31 +207,41 @@ def single_statement_blocks(stats: DataFrame, bound: Mapping[str, DataFrame]) ->
     }
 
 
-def statement_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per invoice, how two gathered statement runs differ, line by line.
+def statement_changes(gathered: DataFrame) -> DataFrame:
+    """Per invoice, how its statement differs from the one made of its earlier rows.
 
-    Both inputs are per-invoice gathers (one row per invoice, hash-partitioned
-    by invoice), so the join adds no shuffle beyond the gathers themselves.
-    Returns only invoices whose statements differ: ``lines_before`` and
-    ``lines_after`` (0 when absent from a run), ``changed_lines`` (positions
-    whose text differs, counting positions present in one run only) and
-    ``first_changed_line``.
+    ``gathered`` holds both choices (see ``gather``). Lines are compared by their
+    place within their section, so a longer section doesn't mark what follows it as
+    changed. Returns only invoices whose statements differ: ``lines_before`` (0 if the
+    invoice had no statement) and ``lines_after``, ``changed_lines`` (places whose
+    text differs or that one statement lacks) and ``first_changed_line`` of the new one.
     """
-    b = before.select("invoice_id", statement_line_array().alias("_b"))
-    a = after.select("invoice_id", statement_line_array().alias("_a"))
-    joined = b.join(a, "invoice_id", "full_outer")
-    old = F.coalesce(F.col("_b"), F.array().cast("array<string>"))
-    new = F.coalesce(F.col("_a"), F.array().cast("array<string>"))
-    longest = F.greatest(F.size(old), F.size(new))
-    positions = F.sequence(F.lit(1), F.greatest(longest, F.lit(1)))
-    differs = F.filter(
-        positions,
-        lambda i: (i <= longest) & ~F.try_element_at(old, i).eqNullSafe(F.try_element_at(new, i)),
+    inputs = (STATS, *(s.raw_name for s in USAGE_SECTIONS + (NONUSAGE,)))
+    existed = F.col("in_register")
+    for name in inputs:
+        existed = existed | (F.col(f"{EARLIER}{name}_rows") > 0)
+    old, new = statement_parts(EARLIER), statement_parts()
+    none = F.array_repeat(F.array().cast("array<string>"), len(old))
+
+    def differing(before: Column, after: Column) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.size(before), F.size(after)))
+        return F.filter(
+            places, lambda i: ~F.try_element_at(before, i).eqNullSafe(F.try_element_at(after, i))
+        )
+
+    def in_statement(places: Column, part: Column) -> Column:
+        """The line number of a part's first changed place, null if it has none."""
+        return F.size(F.flatten(F.slice("_new", F.lit(1), part))) + F.get(places, F.lit(0))
+
+    return (
+        gathered.select("invoice_id", F.when(existed, F.array(*old)).otherwise(none).alias("_old"), F.array(*new).alias("_new"))
+        .withColumn("_places", F.zip_with("_old", "_new", differing))
+        .select(
+            "invoice_id",
+            F.size(F.flatten("_old")).alias("lines_before"),
+            F.size(F.flatten("_new")).alias("lines_after"),
+            F.size(F.flatten("_places")).alias("changed_lines"),
+            F.array_min(F.transform("_places", in_statement)).alias("first_changed_line"),
+        )
+        .where(F.col("changed_lines") > 0)
     )
-    return joined.select(
-        "invoice_id",
-        F.size(old).cast("int").alias("lines_before"),
-        F.size(new).cast("int").alias("lines_after"),
-        F.size(differs).cast("int").alias("changed_lines"),
-        F.try_element_at(differs, F.lit(1)).cast("int").alias("first_changed_line"),
-    ).where(F.col("changed_lines") > 0)
