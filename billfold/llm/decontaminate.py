@@ -1,11 +1,13 @@
 """Benchmark questions found in documents, re-parameterised ones included.
 
 Texts are brought into template form: numbers, names and units become typed
-placeholders. Windows of template words are hashed and joined, which finds the
-places where a document may hold a question; there the two are laid side by
-side. They match if nearly all template words agree and the placeholders are
-filled consistently: one value of the question always stands for one value of
-the document. Everything is built of DataFrame functions.
+placeholders. Windows of template words, one from every word on, are hashed and
+joined. A word that differs spoils no more windows than a window has words, so
+a document that holds a question shares a known number of windows with it, all
+at the same distance. Where it does, the two are laid side by side. They match
+if nearly all template words agree and the placeholders are filled consistently:
+one value of the question always stands for one value of the document.
+Everything is built of DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,11 +17,8 @@ from pyspark.sql import functions as F
 
 from billfold.llm.frames import saved, sized, text_or_empty, unused
 
-#: Words of a window. A document is cut into windows side by side and a question into
-#: windows at every word, so any 2 * WINDOW - 1 words in common hold a common window.
-WINDOW = 5
-#: Words of a window that must not be placeholders.
-LEAST_PLAIN = 3
+#: Words of a window at most. Of three words, every question of six or more words that is held shares at least one.
+WINDOW = 3
 #: The share of a question's template words that a document must hold in place.
 LEAST_SHARE = 0.8
 #: Rows of question windows or of document hashes sent to every executor at most.
@@ -61,30 +60,46 @@ def _questions(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _windows(questions: DataFrame) -> DataFrame:
+    """(item_id, offset, size, least, hash): the windows of each question, of ``size`` words.
+
+    A document that holds LEAST_SHARE of the words in place shares ``least`` windows or more.
+    """
+    words = F.size("item_words")
+    changed = words - F.ceil(words * LEAST_SHARE - 1e-9)
+    size = F.when(words > 5, WINDOW).otherwise(F.least(words, F.lit(2)))
+    window = F.array_join(F.slice("item_words", F.col("offset") + 1, F.col("size")), " ")
+    return (
+        questions.withColumn("size", size)
+        .withColumn("least", words - F.col("size") + 1 - changed * F.col("size"))
+        .select("item_id", "item_words", "size", "least", F.explode(F.sequence(F.lit(0), words - F.col("size"))).alias("offset"))
+        .select("item_id", "offset", "size", "least", F.xxhash64(window).alias("hash"))
+    )
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, row, item_id, first_word, share): where ``docs`` (doc_id, text) hold questions of ``benchmark``.
 
     ``benchmark`` is (item_id, text); ``row`` names a document by id and text,
     ``first_word`` counts words from 0, and ``share`` is the share of template words that agree.
-    Questions of fewer than 2 * WINDOW - 1 words are found only where windows
-    happen to line up, and null or empty ones never. Equal rows of ``docs`` give one row.
+    Questions of any length are found, except null and empty ones. Those without a
+    plain word are found only with their own values. Equal rows of ``docs`` give one row.
     """
     questions = saved(_questions(benchmark))
-    starts = F.sequence(F.lit(0), F.size("item_words") - WINDOW)
-    window = F.slice("item_words", F.col("offset") + 1, WINDOW)
-    windows = saved(
-        questions.where(F.size("item_words") >= WINDOW)
-        .select("item_id", "item_words", F.explode(starts).alias("offset"))
-        .where(F.size(F.filter(window, lambda w: ~w.contains("<"))) >= LEAST_PLAIN)
-        .select("item_id", "offset", F.xxhash64(F.array_join(window, " ")).alias("hash"))
-    )
-    side_by_side = F.regexp_extract_all(
-        template(_spaced(text_or_empty())), F.lit(rf"\S++(?: \S++){{{WINDOW - 1}}}"), F.lit(0))
+    windows = saved(_windows(questions))
+    text = template(_spaced(text_or_empty()))
+    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
+    from_every_word = F.array(*(
+        F.regexp_extract_all(text, F.lit(rf"(?=(\S++(?: \S++){{{size - 1}}}))\S++ ?"), F.lit(1)) for size in sizes or [WINDOW]
+    ))
     places = saved(
-        docs.select(_row().alias("row"), F.posexplode(side_by_side).alias("nth", "words"))
+        docs.select(_row().alias("row"), F.explode(from_every_word).alias("found"))
+        .select("row", F.posexplode("found").alias("nth", "words"))
         .select("row", "nth", F.xxhash64("words").alias("hash"))
         .join(sized(windows, SENT_ROWS), "hash")
-        .select("row", "item_id", (F.col("nth") * WINDOW - F.col("offset")).alias("first_word")).distinct()
+        .groupBy("row", "item_id", (F.col("nth") - F.col("offset")).alias("first_word"))
+        .agg(F.count("*").alias("shared"), F.min("least").alias("least"))
+        .where("shared >= least").select("row", "item_id", "first_word")
     )
     rows = saved(places.select("row").distinct())
     texts = (
@@ -110,12 +125,14 @@ def _matched(pairs: DataFrame) -> DataFrame:
         lambda at: F.struct(F.get("item_values", at).alias("asked"), F.get("values", beside(at)).alias("found")),
     )
     fillings = F.size(F.array_distinct("slots"))
+    telling = F.exists("item_words", lambda w: ~w.contains("<")) | F.forall("slots", lambda s: s.asked == s.found)
     return (
         pairs.withColumn("agreeing", agreeing)
         .withColumn("share", F.size("agreeing") / F.size("item_words"))
         .where(F.col("share") >= LEAST_SHARE)
         .withColumn("slots", slots)
         .where((fillings == F.size(F.array_distinct("slots.asked"))) & (fillings == F.size(F.array_distinct("slots.found"))))
+        .where(telling)
         .select("doc_id", "row", "item_id", "first_word", "share")
     )
 
