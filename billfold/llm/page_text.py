@@ -4,8 +4,9 @@ A page is cut into text blocks, each with its path of tags from the root. Text
 length and punctuation are summed for each path and set against the number of
 blocks and links: running prose has long, punctuated blocks, while menus have
 many short ones. The ratios are smoothed along the page, fused with those of
-the paths around them, and a threshold selects the content. What lies under the
-element that holds the selected blocks belongs to the article, short lines too.
+the paths around them, and split into two groups; the higher one is content.
+What lies under the element that holds it belongs to the article, short lines
+too, but not the paths of the lower group that hold nothing but links.
 """
 
 from __future__ import annotations
@@ -152,11 +153,16 @@ def blocks_of(page: str) -> list[Block]:
     return blocks
 
 
+def _path(block: Block) -> tuple[str, ...]:
+    """The tag path of the text itself: that of a block which is all link ends in the link."""
+    return (*block.path, "a") if block.linked >= len(block.text) else block.path
+
+
 def path_ratios(blocks: list[Block]) -> list[float]:
     """For every block the ratio of its tag path, smoothed along the page and fused with related paths."""
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
     for block in blocks:
-        own = sums[block.path]
+        own = sums[_path(block)]
         own[0] += max(0, len(block.text) - block.linked)  # the text of links counts as none
         own[1] += len(_mark.findall(block.text))
         own[2] += 1
@@ -164,27 +170,39 @@ def path_ratios(blocks: list[Block]) -> list[float]:
     related: dict[tuple[str, ...], float] = defaultdict(float)  # by the path they hang from
     for path, r in ratio.items():
         related[path[:-1]] = max(related[path[:-1]], r)
-    own = [ratio[b.path] for b in blocks]
+    own = [ratio[_path(b)] for b in blocks]
     out = []
     for i, block in enumerate(blocks):
         near = own[max(0, i - 1):i + 2]
-        out.append(math.sqrt(sum(near) / len(near) * related[block.path[:-1]]))
+        out.append(math.sqrt(sum(near) / len(near) * related[_path(block)[:-1]]))
     return out
 
 
+def content_from(ratios: list[float]) -> float:
+    """The least ratio of content: where two groups of the ratios' logarithms lie farthest apart for their sizes."""
+    logs = sorted(math.log1p(r) for r in ratios)
+    total, below = sum(logs), 0.0
+    best, least = 0.0, logs[0]
+    for n in range(1, len(logs)):
+        below += logs[n - 1]
+        apart = n * (len(logs) - n) * (below / n - (total - below) / (len(logs) - n)) ** 2
+        if logs[n] > logs[n - 1] and apart > best:
+            best, least = apart, logs[n]
+    return math.expm1(least) * (1 - 1e-9)
+
+
 def main_text(page: str) -> str:
     """The article's blocks joined by newlines; empty if the page holds nothing but its surroundings."""
     blocks = [b for b in blocks_of(page) if not b.outside]
     if not blocks:
         return ""
     ratios = path_ratios(blocks)
-    mean = sum(ratios) / len(ratios)
-    spread = math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios))
+    least = content_from(ratios)
     text_in: dict[int, int] = defaultdict(int)  # selected text by element, outer elements first
     tags: dict[int, str] = {}
     total = 0
     for block, ratio in zip(blocks, ratios, strict=True):
-        if ratio >= mean - spread:
+        if ratio >= least:
             total += len(block.text)
             for element, tag in zip(block.elements, block.path, strict=True):
                 text_in[element] += len(block.text)
@@ -193,7 +211,10 @@ def main_text(page: str) -> str:
     if sum(text_in[e] for e in article) < total / 2:
         holders = [e for e, n in text_in.items() if n >= HELD * total and tags[e] not in TEXT_ELEMENTS]
         article = {max(holders)} if holders else set()  # inner elements have higher numbers
-    return "\n".join(b.text for b in blocks if not article or not article.isdisjoint(b.elements))
+    return "\n".join(
+        b.text for b, ratio in zip(blocks, ratios, strict=True)
+        if (ratio >= least or b.linked < len(b.text)) and (not article or not article.isdisjoint(b.elements))
+    )
 
 
 def extract_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
