@@ -11,8 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.llm import bpe, decontaminate, line_dedup, page_text, personal_data, quality, sharding, simhash, toxicity, winnowing
+from billfold.llm import (
+    bpe, collocations, decontaminate, fill_middle, line_dedup, page_text, personal_data, quality, sharding, simhash,
+    toxicity, warc, winnowing,
+)
 from billfold.llm.frames import saved, sized, text_or_empty
+from billfold.session import run_dir
 
 SHARDS = 40
 SHUFFLE_SEED = 20260101
@@ -144,3 +148,36 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every place where a document holds a benchmark question, one row a document, question and place."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return decontaminate.find_benchmark(documents, _table(spark, tables_dir, "benchmark")).drop("row")
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    cut = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, tables_dir, "documents"), least=100, top=2000)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """What web archives written from all pages hold, read back from them.
+
+    Archives and index stay in ``folder``, by default a fresh one under the checkpoint folder.
+    """
+    folder = folder or run_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_records(warc.read_index(spark, folder))
+    whole = F.col("type") == "response"
+    return records.select(
+        F.col("id").alias("page_id"),
+        F.when(whole, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(whole, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        "refers_to",
+    )
