@@ -16,12 +16,13 @@ size the result is exact.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,133 +30,203 @@ from pyspark.sql import functions as F
 from billfold.llm.frames import saved, sized
 
 LONGEST = 5
-#: Log of the bitmap's size in bits: 16 MB.
+#: Log of the bitmaps' size in bits: 16 MB.
 FILTER_BITS = 27
-#: Counts that a task gathers before it hands on its stripes.
-GATHERED = 400_000
-#: Words and pairs that a task remembers the bitmap's answer for.
+#: Words of text, and different words, that a task gathers before it hands on their counts.
+GATHERED = 3_000_000
 REMEMBERED = 400_000
 #: Bytes of text that are split into words at once.
 PART_BYTES = 1 << 20
+#: Stripes of the words that make up a thousandth of all (HOT_SHARE) are cut into so many.
+HOT_PARTS = 64
+HOT_SHARE = 1000
 #: Languages whose totals (two values each) are sent to every executor; more are joined by a shuffle.
 MOST_LANGUAGES = 10_000
 _PAGE = 32768  # bits in a bitmap of Spark's bitmap functions
-_ends = re.compile(rb"[.,;:!?\n-\r]+").sub
+_ends = bytes.maketrans(b",;:!?\n\x0b\f\r", b"." * 9)
 _END = b"."  # stands for the end of a piece; no word holds it
-_STRIPES = "lang string, prefix string, stripe array<struct<next: string, n: bigint>>"
-_stripe_type = pa.list_(pa.struct([("next", pa.string()), ("n", pa.int64())]))
 
-Counts = Counter[tuple[bytes, bytes | None]]
 
+def _parts(text: str) -> Iterator[list[bytes]]:
+    """The words of a text with an end after each piece; long texts in parts of whole pieces."""
+    data = text.encode().lower().translate(_ends) + _END  # bytes lower only A to Z
+    at = 0
+    while at < len(data):
+        end = data.find(_END, at + PART_BYTES) + 1 or len(data)
+        yield data[at:end].replace(_END, b" . ").split()
+        at = end
 
-class _Frequent(dict):
-    """Remembers of words and pairs whether the bitmap holds them: a word gives itself or None, a pair true or false."""
 
-    def __init__(self, lang: str, bits: np.ndarray):
-        self.lang, self.bits = lang.encode() + b"\t", bits
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    for batch in batches:
+        for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+            for words in _parts(text.as_py()):
+                yield lang.as_py(), words
 
-    def holds(self, phrase: bytes) -> bool:
-        at = xxhash.xxh64_intdigest(self.lang + phrase, 42) >> (64 - FILTER_BITS)
-        return bool(self.bits[at >> 3] >> (at & 7) & 1)
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, n): the counts of single words, the stripe of the empty prefix."""
+    counts: dict[str, Counter[bytes]] = {}
 
-class _Words(_Frequent):
-    def __missing__(self, word: bytes) -> bytes | None:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = word if word != _END and self.holds(word) else None
-        return found
+    def rows(lang: str) -> pa.RecordBatch:
+        found = counts.pop(lang)
+        del found[_END]
+        words = pa.array(list(found), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(found), pa.string()), words, pa.array(list(found.values()), pa.int64())], ["lang", "phrase", "n"])
 
+    for lang, words in _texts(batches):
+        counts.setdefault(lang, Counter()).update(words)
+        if len(counts[lang]) >= REMEMBERED:
+            yield rows(lang)
+    for lang in list(counts):
+        yield rows(lang)
 
-class _Pairs(_Frequent):
-    def __missing__(self, pair: tuple[bytes | None, bytes | None]) -> bool:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[pair] = found = None not in pair and self.holds(b" ".join(pair))
-        return found
 
+@dataclass
+class _Known:
+    """What tasks know of frequent phrases: bitmaps of words and pairs, and the few words that are very common.
 
-def _count_words(words: list[bytes], counts: Counts) -> None:
-    for word, n in Counter(words).items():
-        if word != _END:
-            counts[b"", word] += n
+    ``gathered`` is how many words of text they gather at most.
+    """
 
+    words: np.ndarray
+    pairs: np.ndarray | None
+    hot: set[tuple[str, bytes]]
+    gathered: int
+
+
+def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(64 - FILTER_BITS)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+class _Codes(dict):
+    """Numbers for the frequent words of a language, from 1; others and ends are 0."""
+
+    def __init__(self, lang: str, known: _Known):
+        self.lang, self.known = lang, known
+        self.names, self.hashes, self.hot = [b""], [0], [False]
+
+    def __missing__(self, word: bytes) -> int:
+        value = xxhash.xxh64_intdigest(self.lang.encode() + b"\t" + word, 42)
+        at = value >> (64 - FILTER_BITS)
+        code = 0
+        if word != _END and self.known.words[at >> 3] >> (at & 7) & 1:
+            code = len(self.names)
+            self.names.append(word)
+            self.hashes.append(value)
+            self.hot.append((self.lang, word) in self.known.hot)
+        self[word] = code
+        return code
+
+
+@dataclass
+class _Gathered:
+    """The texts of one language that a task has read since it last handed on stripes, as codes."""
+
+    codes: _Codes
+    texts: list[np.ndarray] = field(default_factory=list)
+    size: int = 0
+
+    def add(self, words: list[bytes]) -> None:
+        self.texts.append(np.fromiter(map(self.codes.__getitem__, words), dtype=np.int64, count=len(words)))
+        self.size += len(words)
+
+    @property
+    def full(self) -> bool:
+        return self.size >= self.codes.known.gathered or len(self.codes) >= REMEMBERED
+
+    def stripes(self) -> Iterator[pa.RecordBatch]:
+        """The stripes of single words, or if frequent pairs are known those of two to four words."""
+        code = np.concatenate([*self.texts, np.zeros(LONGEST, dtype=np.int64)])
+        names = pa.array(self.codes.names, pa.binary()).cast(pa.string())
+        hot = np.array(self.codes.hot)
+        if self.codes.known.pairs is None:
+            at = np.flatnonzero(code)
+            yield self._merged(names, hot, *np.unique(code[at] << 32 | code[at + 1], return_counts=True), names)
+            return
+        value = np.array(self.codes.hashes, dtype=np.uint64)[code]
+        goes_on = np.append(_holds(self.codes.known.pairs, _paired(value[:-1], value[1:])) & (code[:-1] > 0) & (code[1:] > 0), False)
+        at = np.flatnonzero(goes_on)
+        prefixes, prefix = np.unique(code[at] << 32 | code[at + 1], return_inverse=True)
+        prefix_names = _joined(names, names, prefixes)
+        prefix_hot = hot[prefixes >> 32]
+        for size in range(2, LONGEST):  # words in the prefix
+            more = goes_on[at + size - 1]
+            following = np.where(more, code[at + size], 0)
+            entries, entry, counts = np.unique(prefix << 32 | following, return_inverse=True, return_counts=True)
+            if len(entries):
+                yield self._merged(prefix_names, prefix_hot, entries, counts, names)
+            at, prefix = at[more], entry[more]
+            prefix_names, prefix_hot = _joined(prefix_names, names, entries), prefix_hot[entries >> 32]
+
+    def _merged(self, prefix_names: pa.Array, hot: np.ndarray, entries: np.ndarray, counts: np.ndarray, names: pa.Array) -> pa.RecordBatch:
+        """One row a stripe (or part of one): its prefix, its next words in one text, and their counts."""
+        prefix, following = entries >> 32, entries & 0xFFFFFFFF
+        part = np.where(hot[prefix], 1 + np.array(self.codes.hashes, dtype=np.uint64)[following] % HOT_PARTS, 0).astype(np.int64)
+        if part.any():
+            order = np.lexsort((part, prefix))
+            prefix, following, part, counts = prefix[order], following[order], part[order], counts[order]
+        firsts = np.flatnonzero(np.diff(prefix * (HOT_PARTS + 1) + part, prepend=-1))
+        offsets = pa.array(np.append(firsts, len(prefix)), pa.int32())
+        return pa.RecordBatch.from_arrays([
+            pa.array([self.codes.lang] * len(firsts), pa.string()),
+            prefix_names.take(pa.array(prefix[firsts])),
+            pa.array(part[firsts], pa.int32()),
+            pc.binary_join(pa.ListArray.from_arrays(offsets, names.take(pa.array(following))), " "),
+            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
+        ], ["lang", "prefix", "part", "words", "counts"])
+
+
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The hash of two words from theirs; :func:`_pair_hash` is the same for columns."""
+    return (first << np.uint64(21) | first >> np.uint64(43)) ^ second
+
+
+def _joined(prefixes: pa.Array, names: pa.Array, entries: np.ndarray) -> pa.Array:
+    return pc.binary_join_element_wise(
+        prefixes.take(pa.array(entries >> 32)), names.take(pa.array(entries & 0xFFFFFFFF)), " ")
+
+
+def _stripes(texts: DataFrame, known: _Known, least: int) -> DataFrame:
+    """(lang, prefix, next, n): the merged stripes of ``texts`` (lang, text); words below ``least`` are under null."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
 
-def _count_pairs(words: list[bytes], counts: Counts, known: _Words) -> None:
-    known_words = list(map(known.__getitem__, words))
-    for pair, n in Counter(zip(known_words, known_words[1:], strict=False)).items():
-        if pair[0] is not None:
-            counts[pair] += n
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: dict[str, _Gathered] = {}
+        for lang, words in _texts(batches):
+            if lang not in gathered:
+                gathered[lang] = _Gathered(_Codes(lang, shared.value))
+            gathered[lang].add(words)
+            if gathered[lang].full:
+                yield from gathered.pop(lang).stripes()
+        for rest in gathered.values():
+            yield from rest.stripes()
+
+    # Whole stripes are shuffled and added up word by word where they arrive.
+    entry = F.inline(F.arrays_zip(F.split("words", " ").alias("next"), F.col("counts").alias("n")))
+    merged = (
+        texts.mapInArrow(gather, "lang string, prefix string, part int, words string, counts array<int>")
+        .repartition("lang", "prefix", "part").select("lang", "prefix", "part", entry)
+        .groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n"))
+    )
+    told = F.when((F.col("n") >= least) & (F.col("next") != ""), F.col("next"))
+    return merged.groupBy("lang", "prefix", told.alias("next")).agg(F.sum("n").alias("n"))
 
 
-def _count_longer(words: list[bytes], counts: Counts, known: _Words, pairs: _Pairs) -> None:
-    w = list(map(known.__getitem__, words))
-    holds = np.fromiter(map(pairs.__getitem__, zip(w, w[1:], strict=False)), dtype=bool, count=len(w) - 1)
-    holds = np.append(holds, np.zeros(LONGEST, dtype=bool))
-    at = np.flatnonzero(holds)
-    for size in range(2, LONGEST):  # words in the prefix
-        goes_on = holds[at + size - 1]
-        columns = [[w[i] for i in (at + k).tolist()] for k in range(size)]
-        following = [w[i] if on else None for i, on in zip((at + size).tolist(), goes_on.tolist(), strict=True)]
-        for phrase, n in Counter(zip(*columns, following, strict=True)).items():
-            counts[b" ".join(phrase[:-1]), phrase[-1]] += n
-        at = at[goes_on]
+def _hash(word: str) -> Column:
+    return F.xxhash64(F.concat("lang", F.lit("\t"), word))
 
 
-def _as_stripes(lang: str, counts: Counts) -> pa.RecordBatch:
-    """One row a prefix, with its next words and their counts."""
-    rows = sorted(counts.items(), key=lambda row: row[0][0])
-    prefixes = [prefix for (prefix, _), _ in rows]
-    firsts = [i for i, prefix in enumerate(prefixes) if not i or prefix != prefixes[i - 1]]
-    entries = pa.StructArray.from_arrays(
-        [pa.array([word for (_, word), _ in rows], pa.binary()).cast(pa.string()), pa.array([n for _, n in rows], pa.int64())],
-        ["next", "n"])
-    return pa.RecordBatch.from_arrays([
-        pa.array([lang] * len(firsts), pa.string()),
-        pa.array([prefixes[i] for i in firsts], pa.binary()).cast(pa.string()),
-        pa.ListArray.from_arrays(pa.array([*firsts, len(rows)], pa.int32()), entries).cast(_stripe_type),
-    ], ["lang", "prefix", "stripe"])
+def _pair_hash(first: str, second: str) -> Column:
+    turned = F.shiftleft(_hash(first), 21).bitwiseOR(F.shiftrightunsigned(_hash(first), 43))
+    return turned.bitwiseXOR(_hash(second))
 
 
-def _parts(text: str) -> Iterator[list[bytes]]:
-    """The words of a text with an end after each piece; long texts in parts of whole pieces."""
-    data = _ends(b" . ", text.encode().lower()) + b" ."  # bytes lower only A to Z
-    at = 0
-    while at < len(data):
-        end = data.find(_END, at + PART_BYTES) + 1 or len(data)
-        yield data[at:end].split()
-        at = end
-
-
-def _stripes(texts: DataFrame, counter: Callable[[str], Callable[[list[bytes], Counts], None]]) -> DataFrame:
-    """(lang, prefix, next, n): the merged stripes of ``texts`` (lang, text), gathered by ``counter(lang)``."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counts] = {}
-        counters = {}
-        for batch in batches:
-            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-                lang = lang.as_py()
-                if lang not in counters:
-                    counters[lang], counts[lang] = counter(lang), Counter()
-                for words in _parts(text.as_py()):
-                    counters[lang](words, counts[lang])
-                    if len(counts[lang]) >= GATHERED:
-                        yield _as_stripes(lang, counts[lang])
-                        counts[lang] = Counter()
-        for lang, rest in counts.items():
-            if rest:
-                yield _as_stripes(lang, rest)
-
-    return (
-        texts.mapInArrow(gather, _STRIPES).select("lang", "prefix", F.inline("stripe"))
-        .groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
-    )
-
-
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of the hashes of ``phrases`` (lang, phrase), as bytes; its size doesn't depend on their number."""
-    place = F.shiftrightunsigned(F.xxhash64(F.concat("lang", F.lit("\t"), "phrase")), 64 - FILTER_BITS) + 1
+def _bitmap(phrases: DataFrame, value: Column) -> np.ndarray:
+    """The bitmap of the hashes ``value`` of ``phrases``, as bytes; its size doesn't depend on their number."""
+    place = F.shiftrightunsigned(value, 64 - FILTER_BITS) + 1
     pages = phrases.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
@@ -182,26 +253,18 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     whole, in parts, so their length doesn't matter. Other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
-    context = docs.sparkSession.sparkContext
-
-    words = saved(_stripes(texts, lambda lang: _count_words).select("lang", F.col("next").alias("phrase"), "n"))
+    counted = texts.mapInArrow(_count_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    word = F.when(F.col("n") >= least, F.col("phrase"))  # the rest only counts towards the total
+    words = saved(counted.groupBy("lang", word.alias("phrase")).agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
-    some_words = context.broadcast(_bitmap(words.where(F.col("n") >= least)))
-
-    def pair_counter(lang: str):
-        known = _Words(lang, some_words.value)
-        return lambda part, counts: _count_pairs(part, counts, known)
-
-    pairs = saved(_stripes(texts, pair_counter))
-    frequent = pairs.where((F.col("n") >= least) & F.col("next").isNotNull())
-    some_pairs = context.broadcast(_bitmap(frequent.select("lang", _phrase("prefix", "next"))))
-
-    def longer_counter(lang: str):
-        known, known_pairs = _Words(lang, some_words.value), _Pairs(lang, some_pairs.value)
-        return lambda part, counts: _count_longer(part, counts, known, known_pairs)
-
-    stripes = saved(pairs.unionByName(_stripes(texts, longer_counter)))
-    return _best(stripes, totals, least, top)
+    frequent_words = words.where("phrase is not null")
+    all_words = totals.agg(F.sum("total")).first()[0] or 0
+    hot = frequent_words.where(F.col("n") * HOT_SHARE >= all_words).select("lang", "phrase").collect()
+    known = _Known(_bitmap(frequent_words, _hash("phrase")), None, {(r.lang, r.phrase.encode()) for r in hot}, GATHERED)
+
+    short = saved(_stripes(texts, known, least))
+    known = _Known(known.words, _bitmap(short.where("next is not null"), _pair_hash("prefix", "next")), known.hot, GATHERED)
+    return _best(saved(short.unionByName(_stripes(texts, known, least))), totals, least, top)
 
 
 def _best(stripes: DataFrame, totals: DataFrame, least: int, top: int) -> DataFrame:

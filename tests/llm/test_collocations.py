@@ -48,10 +48,10 @@ def made_up_rows() -> list[tuple]:
     return rows + [("en", None), ("en", ""), ("fr", " . "), ("de", "alone"), *[("en", "same text again and again")] * 12]
 
 
-@pytest.mark.parametrize(("gathered", "part"), [(400_000, 1 << 20), (7, 40)])
-def test_phrases_equal_counting_every_phrase(spark, monkeypatch, gathered, part):
+@pytest.mark.parametrize(("gathered", "hot"), [(3_000_000, 1), (50, 10), (1, 1000)])
+def test_phrases_equal_counting_every_phrase(spark, monkeypatch, gathered, hot):
     monkeypatch.setattr(collocations, "GATHERED", gathered)
-    monkeypatch.setattr(collocations, "PART_BYTES", part)
+    monkeypatch.setattr(collocations, "HOT_SHARE", hot)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 1, "p") for r in rows], "lang string, text string, n int, phrase string")
     for least, top in ((5, 2000), (10, 4)):
@@ -62,3 +62,12 @@ def test_phrases_equal_counting_every_phrase(spark, monkeypatch, gathered, part)
 
 def test_no_texts_have_no_phrases(spark):
     assert collocations.mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_long_texts_are_split_at_ends_of_pieces(monkeypatch):
+    text = "One two, three\nfour five six. " * 20
+    whole = list(collocations._parts(text))
+    assert len(whole) == 1
+    monkeypatch.setattr(collocations, "PART_BYTES", 10)
+    parts = list(collocations._parts(text))
+    assert len(parts) > 20 and sum(parts, []) == whole[0]
