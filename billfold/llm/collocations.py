@@ -7,17 +7,18 @@ the prefix extended by that word, their sum that of the prefix itself (what ends
 a piece or can't lead to a frequent phrase is counted under no word), and their
 maximum tells whether a longer phrase covers the prefix.
 
-A phrase is frequent only if all phrases in it are. So three passes are made:
-over words, over pairs of frequent words, and over longer phrases of frequent
-pairs. Passes know the frequent phrases by a bitmap of hashes. Its size is fixed,
-and what it lets through by mistake is counted and then found to be rare: at any
-size the result is exact.
+A phrase is frequent only if all phrases in it are. So words are counted first,
+then pairs of frequent words, then longer phrases of frequent pairs, and stripes
+hold only what is frequent. Pairs and longer phrases are counted by short
+hashes, which finds all frequent ones and some others. Tasks know them by
+bitmaps of a fixed size. What passes by mistake is counted exactly in the
+stripes and then found to be rare, so the result is exact at any size.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -42,6 +43,8 @@ HOT_PARTS = 64
 HOT_SHARE = 1000
 #: Languages whose totals (two values each) are sent to every executor; more are joined by a shuffle.
 MOST_LANGUAGES = 10_000
+#: Bits of the hashes by which pairs and longer phrases are counted.
+HASH_BITS = 40
 _PAGE = 32768  # bits in a bitmap of Spark's bitmap functions
 _ends = bytes.maketrans(b",;:!?\n\x0b\f\r", b"." * 9)
 _END = b"."  # stands for the end of a piece; no word holds it
@@ -85,13 +88,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class _Known:
-    """What tasks know of frequent phrases: bitmaps of words and pairs, and the few words that are very common.
+    """What tasks know of frequent phrases: bitmaps of them by their number of words, and the few very common words.
 
     ``gathered`` is how many words of text they gather at most.
     """
 
-    words: np.ndarray
-    pairs: np.ndarray | None
+    bitmaps: dict[int, np.ndarray]
     hot: set[tuple[str, bytes]]
     gathered: int
 
@@ -112,7 +114,7 @@ class _Codes(dict):
         value = xxhash.xxh64_intdigest(self.lang.encode() + b"\t" + word, 42)
         at = value >> (64 - FILTER_BITS)
         code = 0
-        if word != _END and self.known.words[at >> 3] >> (at & 7) & 1:
+        if word != _END and self.known.bitmaps[1][at >> 3] >> (at & 7) & 1:
             code = len(self.names)
             self.names.append(word)
             self.hashes.append(value)
@@ -137,29 +139,60 @@ class _Gathered:
     def full(self) -> bool:
         return self.size >= self.codes.known.gathered or len(self.codes) >= REMEMBERED
 
-    def stripes(self) -> Iterator[pa.RecordBatch]:
-        """The stripes of single words, or if frequent pairs are known those of two to four words."""
+    def _coded(self) -> tuple[np.ndarray, np.ndarray]:
         code = np.concatenate([*self.texts, np.zeros(LONGEST, dtype=np.int64)])
+        return code, np.array(self.codes.hashes, dtype=np.uint64)[code]
+
+    def _longer(self, code: np.ndarray, value: np.ndarray, at: np.ndarray, phrase: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the phrases at ``at`` may be frequent with the next word, and the hashes of those that may."""
+        longer = (phrase << np.uint64(21) | phrase >> np.uint64(43)) ^ value[at + size]
+        goes_on = code[at + size] > 0
+        if size + 1 in self.codes.known.bitmaps:
+            goes_on &= _holds(self.codes.known.bitmaps[size + 1], longer)
+        return goes_on, longer[goes_on]
+
+    def hashes(self, sizes: range, bucket_bits: int) -> Iterator[pa.RecordBatch]:
+        """How often each hash of a phrase of these sizes occurs, a row for each bucket of hashes."""
+        code, value = self._coded()
+        at = np.flatnonzero(code)
+        phrase, found = value[at], []
+        for size in range(1, sizes[-1]):
+            goes_on, phrase = self._longer(code, value, at, phrase, size)
+            at = at[goes_on]
+            if size + 1 in sizes:
+                # Longer phrases than pairs must end with a frequent pair too.
+                if size > 1:
+                    last = self._longer(code, value, at + size - 1, value[at + size - 1], 1)[0]
+                    at, phrase = at[last], phrase[last]
+                found.append(phrase)
+        hashes, counts = np.unique(np.concatenate(found) >> np.uint64(64 - HASH_BITS), return_counts=True)
+        bucket = (hashes >> np.uint64(HASH_BITS - bucket_bits)).astype(np.int32)
+        firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        offsets = pa.array(np.append(firsts, len(bucket)), pa.int32())
+        yield pa.RecordBatch.from_arrays([
+            pa.array(bucket[firsts]),
+            pa.ListArray.from_arrays(offsets, pa.array(hashes.astype(np.uint32).view(np.int32))),
+            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int32())),
+        ], ["bucket", "hashes", "counts"])
+
+    def stripes(self) -> Iterator[pa.RecordBatch]:
+        """The stripes of one to four words; next words that make no frequent phrase are counted under none."""
+        code, value = self._coded()
         names = pa.array(self.codes.names, pa.binary()).cast(pa.string())
-        hot = np.array(self.codes.hot)
-        if self.codes.known.pairs is None:
-            at = np.flatnonzero(code)
-            yield self._merged(names, hot, *np.unique(code[at] << 32 | code[at + 1], return_counts=True), names)
-            return
-        value = np.array(self.codes.hashes, dtype=np.uint64)[code]
-        goes_on = np.append(_holds(self.codes.known.pairs, _paired(value[:-1], value[1:])) & (code[:-1] > 0) & (code[1:] > 0), False)
-        at = np.flatnonzero(goes_on)
-        prefixes, prefix = np.unique(code[at] << 32 | code[at + 1], return_inverse=True)
-        prefix_names = _joined(names, names, prefixes)
-        prefix_hot = hot[prefixes >> 32]
-        for size in range(2, LONGEST):  # words in the prefix
-            more = goes_on[at + size - 1]
-            following = np.where(more, code[at + size], 0)
+        prefix_names, hot = names, np.array(self.codes.hot)
+        at = np.flatnonzero(code)
+        prefix, phrase = code[at], value[at]
+        for size in range(1, LONGEST):  # words in the prefix
+            goes_on, phrase = self._longer(code, value, at, phrase, size)
+            following = np.where(goes_on, code[at + size], 0)
             entries, entry, counts = np.unique(prefix << 32 | following, return_inverse=True, return_counts=True)
-            if len(entries):
-                yield self._merged(prefix_names, prefix_hot, entries, counts, names)
-            at, prefix = at[more], entry[more]
-            prefix_names, prefix_hot = _joined(prefix_names, names, entries), prefix_hot[entries >> 32]
+            if not len(entries):
+                return
+            yield self._merged(prefix_names, hot, entries, counts, names)
+            at, prefix = at[goes_on], entry[goes_on]
+            prefix_names = pc.binary_join_element_wise(
+                prefix_names.take(pa.array(entries >> 32)), names.take(pa.array(entries & 0xFFFFFFFF)), " ")
+            hot = hot[entries >> 32]
 
     def _merged(self, prefix_names: pa.Array, hot: np.ndarray, entries: np.ndarray, counts: np.ndarray, names: pa.Array) -> pa.RecordBatch:
         """One row a stripe (or part of one): its prefix, its next words in one text, and their counts."""
@@ -179,18 +212,8 @@ class _Gathered:
         ], ["lang", "prefix", "part", "words", "counts"])
 
 
-def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The hash of two words from theirs; :func:`_pair_hash` is the same for columns."""
-    return (first << np.uint64(21) | first >> np.uint64(43)) ^ second
-
-
-def _joined(prefixes: pa.Array, names: pa.Array, entries: np.ndarray) -> pa.Array:
-    return pc.binary_join_element_wise(
-        prefixes.take(pa.array(entries >> 32)), names.take(pa.array(entries & 0xFFFFFFFF)), " ")
-
-
-def _stripes(texts: DataFrame, known: _Known, least: int) -> DataFrame:
-    """(lang, prefix, next, n): the merged stripes of ``texts`` (lang, text); words below ``least`` are under null."""
+def _gather(texts: DataFrame, known: _Known, schema: str, told: Callable[[_Gathered], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What ``told`` returns of all ``texts`` (lang, text), gathered by task and language."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,14 +223,35 @@ def _stripes(texts: DataFrame, known: _Known, least: int) -> DataFrame:
                 gathered[lang] = _Gathered(_Codes(lang, shared.value))
             gathered[lang].add(words)
             if gathered[lang].full:
-                yield from gathered.pop(lang).stripes()
+                yield from told(gathered.pop(lang))
         for rest in gathered.values():
-            yield from rest.stripes()
+            yield from told(rest)
+
+    return texts.mapInArrow(gather, schema)
 
+
+def _frequent_hashes(texts: DataFrame, known: _Known, sizes: range, least: int) -> np.ndarray:
+    """The bitmap of phrases of these sizes that may occur ``least`` times; no other does."""
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(8, (4 * tasks).bit_length())  # of the bucket; the 32 lowest bits are in the arrays
+    gathered = _gather(texts, known, "bucket int, hashes array<int>, counts array<int>", lambda g: g.hashes(sizes, bits))
+    entry = F.inline(F.arrays_zip(F.col("hashes").alias("hash"), F.col("counts").alias("n")))
+    found = (
+        gathered.repartition("bucket").select("bucket", entry).groupBy("bucket", "hash").agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= least)
+    )
+    top = F.shiftleft(F.shiftright("bucket", bits - 8).cast("long"), 32)
+    value = top.bitwiseOR(F.col("hash").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)))
+    return _bitmap(found, F.shiftright(value, HASH_BITS - FILTER_BITS))
+
+
+def _stripes(texts: DataFrame, known: _Known, least: int) -> DataFrame:
+    """(lang, prefix, next, n): the merged stripes of ``texts`` (lang, text); words below ``least`` are under null."""
+    schema = "lang string, prefix string, part int, words string, counts array<int>"
     # Whole stripes are shuffled and added up word by word where they arrive.
     entry = F.inline(F.arrays_zip(F.split("words", " ").alias("next"), F.col("counts").alias("n")))
     merged = (
-        texts.mapInArrow(gather, "lang string, prefix string, part int, words string, counts array<int>")
+        _gather(texts, known, schema, _Gathered.stripes)
         .repartition("lang", "prefix", "part").select("lang", "prefix", "part", entry)
         .groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("n"))
     )
@@ -215,18 +259,9 @@ def _stripes(texts: DataFrame, known: _Known, least: int) -> DataFrame:
     return merged.groupBy("lang", "prefix", told.alias("next")).agg(F.sum("n").alias("n"))
 
 
-def _hash(word: str) -> Column:
-    return F.xxhash64(F.concat("lang", F.lit("\t"), word))
-
-
-def _pair_hash(first: str, second: str) -> Column:
-    turned = F.shiftleft(_hash(first), 21).bitwiseOR(F.shiftrightunsigned(_hash(first), 43))
-    return turned.bitwiseXOR(_hash(second))
-
-
-def _bitmap(phrases: DataFrame, value: Column) -> np.ndarray:
-    """The bitmap of the hashes ``value`` of ``phrases``, as bytes; its size doesn't depend on their number."""
-    place = F.shiftrightunsigned(value, 64 - FILTER_BITS) + 1
+def _bitmap(phrases: DataFrame, place: Column) -> np.ndarray:
+    """The bitmap, as bytes, of ``place``, FILTER_BITS bits of each phrase's hash; its size doesn't depend on their number."""
+    place = place + 1
     pages = phrases.groupBy(F.bitmap_bucket_number(place).alias("page")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
@@ -260,11 +295,13 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     frequent_words = words.where("phrase is not null")
     all_words = totals.agg(F.sum("total")).first()[0] or 0
     hot = frequent_words.where(F.col("n") * HOT_SHARE >= all_words).select("lang", "phrase").collect()
-    known = _Known(_bitmap(frequent_words, _hash("phrase")), None, {(r.lang, r.phrase.encode()) for r in hot}, GATHERED)
-
-    short = saved(_stripes(texts, known, least))
-    known = _Known(known.words, _bitmap(short.where("next is not null"), _pair_hash("prefix", "next")), known.hot, GATHERED)
-    return _best(saved(short.unionByName(_stripes(texts, known, least))), totals, least, top)
+    value = F.xxhash64(F.concat("lang", F.lit("\t"), "phrase"))
+    bitmaps = {1: _bitmap(frequent_words, F.shiftrightunsigned(value, 64 - FILTER_BITS))}
+    known = _Known(bitmaps, {(r.lang, r.phrase.encode()) for r in hot}, GATHERED)
+    bitmaps[2] = _frequent_hashes(texts, known, range(2, 3), least)
+    longer = _frequent_hashes(texts, known, range(3, LONGEST + 1), least)
+    bitmaps.update(dict.fromkeys(range(3, LONGEST + 1), longer))
+    return _best(saved(_stripes(texts, known, least)), totals, least, top)
 
 
 def _best(stripes: DataFrame, totals: DataFrame, least: int, top: int) -> DataFrame:
