@@ -3,9 +3,9 @@
 A stripe belongs to a prefix, a sequence of words, and counts the words that
 follow it. Tasks gather stripes of the texts they read, and Spark adds up equal
 stripes word by word. Merged stripes tell all that is asked: a count is that of
-the prefix extended by that word, their sum that of the prefix itself (what ends
-a piece or can't lead to a frequent phrase is counted under no word), and their
-maximum tells whether a longer phrase covers the prefix.
+the prefix extended by that word, the sum for a single word is that of the word
+itself (what ends a piece or can't lead to a frequent phrase is counted under no
+word), and the maximum tells whether a longer phrase covers the prefix.
 
 A phrase is frequent only if all phrases in it are. So words are counted first,
 then pairs of frequent words, then longer phrases of frequent pairs, and stripes
@@ -176,7 +176,7 @@ class _Gathered:
         ], ["bucket", "hashes", "counts"])
 
     def stripes(self) -> Iterator[pa.RecordBatch]:
-        """The stripes of one to four words; next words that make no frequent phrase are counted under none."""
+        """The stripes of one to four words. After a single word, what makes no frequent phrase is counted under none."""
         code, value = self._coded()
         names = pa.array(self.codes.names, pa.binary()).cast(pa.string())
         prefix_names, hot = names, np.array(self.codes.hot)
@@ -185,6 +185,9 @@ class _Gathered:
         for size in range(1, LONGEST):  # words in the prefix
             goes_on, phrase = self._longer(code, value, at, phrase, size)
             following = np.where(goes_on, code[at + size], 0)
+            if size > 1:  # the stripe of a shorter prefix already tells how often this one occurs
+                at, prefix, following = at[goes_on], prefix[goes_on], following[goes_on]
+                goes_on = slice(None)
             entries, entry, counts = np.unique(prefix << 32 | following, return_inverse=True, return_counts=True)
             if not len(entries):
                 return
@@ -306,18 +309,15 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
 
 def _best(stripes: DataFrame, totals: DataFrame, least: int, top: int) -> DataFrame:
     """The phrases to return, from merged stripes (lang, prefix, next, n) and the words of each language."""
-    known = saved(
-        stripes.groupBy("lang", F.col("prefix").alias("phrase"))
-        .agg(F.sum("n").alias("f"), F.max(F.when(F.col("next").isNotNull(), F.col("n"))).alias("extended"))
-        .where(F.col("f") >= least)
-    )
-    phrases = stripes.where((F.col("n") >= least) & F.col("next").isNotNull()).select(
-        "lang", _phrase("prefix", "next"), F.col("n").alias("a"))
+    followed = F.col("next").isNotNull()
+    phrases = stripes.where(followed & (F.col("n") >= least)).select("lang", _phrase("prefix", "next"), F.col("n").alias("a"))
+    single = stripes.where(~F.contains("prefix", F.lit(" "))).groupBy("lang", F.col("prefix").alias("phrase")).agg(F.sum("n").alias("a"))
+    extended = stripes.where(followed).groupBy("lang", F.col("prefix").alias("phrase")).agg(F.max("n").alias("extended"))
     # A phrase never occurs more often than one within it, so only phrases longer by one word need be looked at.
     led = phrases.groupBy("lang", F.regexp_replace("phrase", "^[^ ]+ ", "").alias("phrase")).agg(F.max("a").alias("led"))
     whole = (
         phrases.join(led, ["lang", "phrase"], "left")
-        .join(known.select("lang", "phrase", "extended"), ["lang", "phrase"], "left")
+        .join(extended, ["lang", "phrase"], "left")
         .where(F.greatest(F.coalesce("led", F.lit(0)), F.coalesce("extended", F.lit(0))) < F.col("a"))
     )
     word = F.split("phrase", " ")
@@ -326,7 +326,7 @@ def _best(stripes: DataFrame, totals: DataFrame, least: int, top: int) -> DataFr
         F.array_join(F.slice(word, F.lit(1), F.col("k")), " ").alias("head"),
         F.array_join(F.slice(word, F.col("k") + 1, F.size(word)), " ").alias("tail"),
     )
-    parts = known.select("lang", "phrase", "f")
+    parts = saved(phrases.union(single))
     scored = (
         cuts.join(parts.toDF("lang", "head", "l"), ["lang", "head"])
         .join(parts.toDF("lang", "tail", "r"), ["lang", "tail"])
