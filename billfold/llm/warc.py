@@ -46,9 +46,13 @@ def _page_id(value: Column) -> Column:
 
 
 def _records(pages: DataFrame, archives: int, date: str) -> DataFrame:
-    """(archive, id, url, digest, head, html): the records of ``pages``; ``head`` is all that comes before the html."""
-    rows = pages.select("id", "url", "html", F.sha1("html").alias("digest"))
-    large = F.octet_length("html") >= LEAST_REVISITED
+    """(archive, id, url, digest, head, size, html): the records of ``pages``.
+
+    ``head`` is all that comes before the html, ``size`` the bytes that follow. Html is only needed
+    to write records: who asks for the rest moves none of it.
+    """
+    rows = pages.select("id", "url", "html", F.sha1("html").alias("digest"), F.octet_length("html").cast("long").alias("size"))
+    large = F.col("size") >= LEAST_REVISITED
     first = saved(
         rows.where(large).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
@@ -58,9 +62,9 @@ def _records(pages: DataFrame, archives: int, date: str) -> DataFrame:
     refers_to = F.when(F.col("id") < F.col("first"), F.col("first"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_EOL}Content-Type: text/html; charset=utf-8{_EOL}"),
-        _field("Content-Length", F.octet_length("html")), F.lit(_EOL))
+        _field("Content-Length", F.col("size")), F.lit(_EOL))
     is_revisit = refers_to.isNotNull()
-    body = F.when(is_revisit, F.lit("")).otherwise(F.col("html"))
+    size = F.when(is_revisit, 0).otherwise(F.col("size"))
     head = F.concat(
         F.lit(f"WARC/1.1{_EOL}"),
         _field("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
@@ -71,10 +75,11 @@ def _records(pages: DataFrame, archives: int, date: str) -> DataFrame:
         _field("WARC-Refers-To", F.when(is_revisit, _page_id(refers_to))),
         _field("WARC-Profile", F.when(is_revisit, F.lit(_PROFILE))),
         _field("Content-Type", F.lit("application/http;msgtype=response")),
-        _field("Content-Length", F.octet_length(http) + F.octet_length(body)),
+        _field("Content-Length", F.octet_length(http) + size),
         F.lit(_EOL), http)
     return known.select(
-        F.pmod(row, F.lit(archives)).cast("int").alias("archive"), "id", "url", "digest", head.alias("head"), body.alias("html"))
+        F.pmod(row, F.lit(archives)).cast("int").alias("archive"), "id", "url", "digest", head.alias("head"),
+        size.alias("size"), F.when(is_revisit, "").otherwise(F.col("html")).alias("html"))
 
 
 def write_archives(
@@ -106,7 +111,7 @@ def write_archives(
         .select("archive", F.concat("head", "html").alias("record"))
         .write.partitionBy("archive").option("lineSep", _END).text(f"{folder}/records")
     )
-    length = F.octet_length("head").cast("long") + F.octet_length("html") + len(_END)
+    length = F.octet_length("head") + F.col("size") + len(_END)
     before = F.expr("sum(length) over (partition by archive order by id, url, digest rows between unbounded preceding and 1 preceding)")
     (
         records.select(*order, length.alias("length"))
