@@ -2,9 +2,10 @@
 
 Archives are text files whose lines end as WARC records do, so Spark writes
 them like any table: whole, on any file system, and again if an executor is lost.
-The index is built first of all reads: it holds the place, length, address and digest of
-every record. Readers take any part of the index, sort it by place, and join
-neighbouring records into one byte range.
+The index is built before anything else is read: going from header to header, it
+notes the place, length, address and digest of every record. Readers take any
+part of the index, sort it by place, and join neighbouring records into one byte
+range.
 """
 
 from __future__ import annotations
@@ -12,26 +13,29 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow import fs as arrow_fs
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.llm.frames import join_hot, saved
 from billfold.sinks.fs import refuse_existing
 
-#: Bytes of the pages in one archive.
-ARCHIVE_BYTES = 256 << 20
+#: Pages with copies (a digest and a number each) sent to every executor at most; more are joined by a shuffle.
+COPIED_SENT = 200_000
 #: Payloads of fewer bytes are written again rather than referred to.
 LEAST_REVISITED = 1000
 #: Records at most so many bytes apart are read at once, in ranges of at most RANGE_BYTES (or one record).
 GAP_BYTES = 64 << 10
 RANGE_BYTES = 8 << 20
+#: Index rows that a task hands on at once.
+INDEX_ROWS = 10_000
 #: Archive bytes that one task reads.
 TASK_BYTES = 128 << 20
 _EOL = "\r\n"
 _END = 2 * _EOL
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_INDEX = "id long, url string, digest string, archive int, offset long, length long"
+_INDEX = "id long, url string, digest string, file string, offset long, length long"
 _RECORDS = "id long, url string, type string, digest string, refers_to long, payload_bytes long, payload binary"
 
 
@@ -45,20 +49,17 @@ def _page_id(value: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(value.cast("string"), F.lit("")), F.lit(">"))
 
 
-def _records(pages: DataFrame, archives: int, date: str) -> DataFrame:
-    """(archive, id, url, digest, head, size, html): the records of ``pages``.
-
-    ``head`` is all that comes before the html, ``size`` the bytes that follow. Html is only needed
-    to write records: who asks for the rest moves none of it.
-    """
-    rows = pages.select("id", "url", "html", F.sha1("html").alias("digest"), F.octet_length("html").cast("long").alias("size"))
-    large = F.col("size") >= LEAST_REVISITED
+def _records(pages: DataFrame, date: str) -> DataFrame:
+    """(record): the records of ``pages`` (id, url, html), but for the line ends after each."""
+    rows = pages.select("id", "url", "html", F.sha1("html").alias("digest"), F.octet_length("html").alias("size"))
     first = saved(
-        rows.where(large).groupBy("digest").agg(F.max("id").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
+        rows.where(F.col("size") >= LEAST_REVISITED).groupBy("digest")
+        .agg(F.max("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     )
-    row = F.xxhash64("id", "url", "digest")
-    known = join_hot(rows, first, "digest", "copies", row)
+    if first.limit(COPIED_SENT + 1).count() <= COPIED_SENT:
+        known = rows.join(F.broadcast(first), "digest", "left")  # page texts stay where they are
+    else:
+        known = join_hot(rows, first, "digest", "copies", F.xxhash64("id", "url"))
     refers_to = F.when(F.col("id") < F.col("first"), F.col("first"))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_EOL}Content-Type: text/html; charset=utf-8{_EOL}"),
@@ -77,9 +78,7 @@ def _records(pages: DataFrame, archives: int, date: str) -> DataFrame:
         _field("Content-Type", F.lit("application/http;msgtype=response")),
         _field("Content-Length", F.octet_length(http) + size),
         F.lit(_EOL), http)
-    return known.select(
-        F.pmod(row, F.lit(archives)).cast("int").alias("archive"), "id", "url", "digest", head.alias("head"),
-        size.alias("size"), F.when(is_revisit, "").otherwise(F.col("html")).alias("html"))
+    return known.select(F.concat(head, F.when(is_revisit, "").otherwise(F.col("html"))).alias("record"))
 
 
 def write_archives(
@@ -95,39 +94,65 @@ def write_archives(
     out. Other columns are not archived. No rows make no archives and an
     empty index. ``date`` is the time of capture; an existing folder is refused.
 
-    Layout: ``records/archive=N/part-*`` holds the archives of about ARCHIVE_BYTES, ``index`` the index.
+    Layout: ``records`` holds the archives, ``index`` the index.
     """
     spark = pages.sparkSession
     refuse_existing(spark, folder)
     rows = pages.select(
         F.col(id).cast("long").alias("id"), F.col(url).cast("string").alias("url"),
         F.coalesce(F.col(html), F.lit("")).alias("html"))
-    size = rows.agg(F.sum(F.octet_length("html").cast("long"))).first()[0] or 0
-    archives = max(size // ARCHIVE_BYTES + 1, spark.sparkContext.defaultParallelism)
-    records = _records(rows, archives, date)
-    order = ["archive", "id", "url", "digest"]
-    (
-        records.repartition("archive").sortWithinPartitions(*order)
-        .select("archive", F.concat("head", "html").alias("record"))
-        .write.partitionBy("archive").option("lineSep", _END).text(f"{folder}/records")
-    )
-    length = F.octet_length("head") + F.col("size") + len(_END)
-    before = F.expr("sum(length) over (partition by archive order by id, url, digest rows between unbounded preceding and 1 preceding)")
-    (
-        records.select(*order, length.alias("length"))
-        .withColumn("offset", F.coalesce(before, F.lit(0)))
-        .select("id", "url", "digest", "archive", "offset", "length")
-        .write.parquet(f"{folder}/index")
-    )
+    _records(rows, date).write.option("lineSep", _END).text(f"{folder}/records")
+    files = spark.read.format("binaryFile").load(f"{folder}/records").select("path", "length")
+    tasks = max(files.count(), 1)
+    files.repartition(tasks, "path").mapInPandas(_find_records, _INDEX).write.parquet(f"{folder}/index")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """(id, url, digest, file, offset, length) of every record that :func:`write_archives` wrote to ``folder``."""
-    index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
-    if index.isEmpty():
-        return index.select("id", "url", "digest", F.lit("").alias("file"), "offset", "length")
-    files = spark.read.format("binaryFile").load(f"{folder}/records").select("archive", F.col("path").alias("file"))
-    return index.join(files, "archive").select("id", "url", "digest", "file", "offset", "length")
+    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
+
+
+def _open(file: str) -> NativeFile:
+    """An archive by the path that Spark gives it, which for local files has a scheme but no host."""
+    path = file.removeprefix("file:")
+    system, path = FileSystem.from_uri("/" + path.lstrip("/") if path != file or path.startswith("/") else path)
+    return system.open_input_file(path)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    return dict(line.split(": ", 1) for line in head.decode().split(_EOL)[1:])
+
+
+def _number(page_id: str | None) -> int | None:
+    digits = (page_id or "")[len("<urn:page:"):-1]
+    return int(digits) if digits else None
+
+
+def _find_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The index rows of whole archives. Texts of large records are passed over unread."""
+    end = _END.encode()
+    for files in batches:
+        for file, size in zip(files["path"], files["length"], strict=True):
+            rows, at, data, start = [], 0, b"", 0
+            with _open(file) as source:
+                while at < size:
+                    stop = data.find(end, at - start) if at - start < len(data) else -1
+                    wanted = RANGE_BYTES
+                    while stop < 0:
+                        data, start = source.read_at(wanted, at), at
+                        stop, wanted = data.find(end), 2 * wanted
+                    fields = _fields(data[at - start: stop])
+                    length = start + stop - at + int(fields["Content-Length"]) + 2 * len(end)
+                    rows.append((_number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"),
+                                 fields["WARC-Payload-Digest"].removeprefix("sha1:"), file, at, length))
+                    at += length
+                    if len(rows) >= INDEX_ROWS or at >= size:
+                        yield pd.DataFrame(rows, columns=_names(_INDEX)).astype({"id": "Int64"})
+                        rows = []
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
 
 
 def _ranges(places: pd.DataFrame) -> Iterator[pd.DataFrame]:
@@ -144,33 +169,26 @@ def _ranges(places: pd.DataFrame) -> Iterator[pd.DataFrame]:
 def parse_record(record: bytes) -> tuple:
     """(id, url, type, digest, refers_to, payload_bytes, payload) of one record; a revisit has no payload."""
     head, _, block = record.partition(_END.encode())
-    fields = dict(line.split(": ", 1) for line in head.decode().split(_EOL)[1:])
+    fields = _fields(head)
     http, _, payload = block[: int(fields["Content-Length"])].partition(_END.encode())
     sizes = [int(line[16:]) for line in http.decode().split(_EOL) if line.startswith("Content-Length: ")]
 
-    def number(name: str) -> int | None:
-        digits = fields.get(name, "")[len("<urn:page:"):-1]
-        return int(digits) if digits else None
-
     kind = fields["WARC-Type"]
-    return (number("WARC-Record-ID"), fields.get("WARC-Target-URI"), kind,
-            fields["WARC-Payload-Digest"].removeprefix("sha1:"), number("WARC-Refers-To"), sizes[0],
+    return (_number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), kind,
+            fields["WARC-Payload-Digest"].removeprefix("sha1:"), _number(fields.get("WARC-Refers-To")), sizes[0],
             payload if kind == "response" else None)
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [c.split()[0] for c in _RECORDS.split(", ")]
     for places in batches:
         for file, in_file in places.groupby("file", sort=False):
-            path = file.removeprefix("file:") if file.startswith("file:") else file
-            system, path = arrow_fs.FileSystem.from_uri("/" + path.lstrip("/") if path.startswith("/") else path)
-            with system.open_input_file(path) as source:
+            with _open(file) as source:
                 for part in _ranges(in_file):
                     start = int(part["offset"].iloc[0])
                     end = int(part["offset"].iloc[-1] + part["length"].iloc[-1])
                     data = source.read_at(end - start, start)
                     rows = [parse_record(data[a - start: a - start + n]) for a, n in zip(part["offset"], part["length"], strict=True)]
-                    yield pd.DataFrame(rows, columns=columns).astype({"id": "Int64", "refers_to": "Int64"})
+                    yield pd.DataFrame(rows, columns=_names(_RECORDS)).astype({"id": "Int64", "refers_to": "Int64"})
 
 
 def read_records(places: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from billfold.llm import warc
+from billfold.llm import frames, warc
 from billfold.session import run_dir
 from billfold.sinks.fs import TargetExistsError
 
@@ -19,12 +19,20 @@ PAGES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def folder(spark):
+@pytest.fixture(scope="module", params=[(200_000, 10_000), (0, 10_000), (0, 1)])
+def folder(spark, request):
+    """Archives written with copied pages joined in each way: sent to all, or shuffled with some or most sent."""
     folder = run_dir(spark, "archives")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc, "COPIED_SENT", request.param[0])
+        patch.setattr(frames, "HOT_KEYS", request.param[1])
+        write(spark, folder)
+    return folder
+
+
+def write(spark, folder):
     pages = spark.createDataFrame([(*p, "extra", 1) for p in PAGES], "page_id long, url string, html string, digest string, archive int")
     warc.write_archives(pages, folder)
-    return folder
 
 
 def expected(page: tuple) -> tuple:
