@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from billfold.layout import (
     ALL_SECTIONS,
+    EXTRACT_KEYS,
     EXTRACTS,
     CALLING_CARD,
     DIRECTORY,
@@ -28,9 +29,13 @@ from billfold.layout import (
 )
 from billfold.operators.scan import global_offsets
 from billfold.plans import analytics as an
+from billfold.plans import archive as ar
 from billfold.plans import audits as au
 from billfold.plans import billing as bl
+from billfold.plans import calls as ca
 from billfold.plans import maintenance as mt
+from billfold.plans import payments as pay
+from billfold.plans import repair as rp
 from billfold.plans import sections as sec
 from billfold.plans import statements as st
 from billfold.plans import stats as stx
@@ -195,28 +200,22 @@ def cycle_statement_report(
 def combined_statement_file(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """All statements in one text file, invoices in byte order, lines in order.
 
-    Returns ``(file_line_no, invoice_id, line)`` read back from the file.
+    Returns ``(file_line_no, invoice_id, line)`` of the file's lines.
     """
     shared_dir(spark)
     target = target or f"{run_dir(spark, 'combined_statement_file')}/statements.csv"
     lines = statement_lines(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_single_file(spark, lines, ["invoice_id", "line_no"], target)
-        # The file is ordered by (invoice_id, line_no): an invoice's lines
-        # start after the lines of every smaller invoice. The owner of each
-        # file line is written to the checkpoint folder, so the statement
-        # plan is not run again when the result is read.
+        # The file is ordered by (invoice_id, line_no): an invoice's lines start
+        # after the lines of every smaller invoice.
         sizes = lines.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("lines"))
         starts = global_offsets(sizes, ["invoice_id"], "lines")
-        owners = lines.join(starts, "invoice_id").select(
-            "invoice_id", (F.col("start") + F.col("line_no")).alias("file_line_no")
+        return lines.join(starts, "invoice_id").select(
+            (F.col("start") + F.col("line_no")).cast("bigint").alias("file_line_no"), "invoice_id", "line"
         ).checkpoint()
     finally:
         lines.unpersist()
-    written = read_single_file(spark, target)
-    return written.withColumnRenamed("line_no", "file_line_no").join(owners, "file_line_no").select(
-        F.col("file_line_no").cast("bigint"), "invoice_id", "line"
-    )
 
 
 def single_statement_report(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -511,6 +510,50 @@ def clean_extract_copies(spark: SparkSession, tables_dir: str, target: str | Non
     return spark.read.parquet(f"{target}/outbound_usage")
 
 
+def repair_extract_keys(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write a copy of each of the seven extracts with mistyped invoice numbers put right.
+
+    The tables go under ``target/<table name>.parquet``, so that ``target`` can
+    be read like the delivered tables. Returns every stored row's position, its delivered key and
+    its key after the repair.
+    """
+    target = target or run_dir(spark, "repair_extract_keys")
+    fs.refuse_existing(spark, target)
+    keys = _keys(spark, tables_dir).select("extract", "src_file", "src_line", "invoice_id")
+    shared_dir(spark)
+    repairs = rp.key_repairs(keys, read_register(spark, tables_dir)).checkpoint()
+    staging = fs.staging_for(target)
+    for table, key in EXTRACT_KEYS.items():
+        rp.repair_keys(read_table(spark, tables_dir, table), key, repairs).write.parquet(f"{staging}/{table}.parquet")
+    fs.publish(spark, staging, target)
+    delivered = keys.withColumn("delivered_key", F.col("invoice_id"))
+    return rp.repair_keys(delivered, "invoice_id", repairs).select("extract", "src_file", "src_line", "delivered_key", "invoice_id")
+
+
+def load_statement_archive(archive: DataFrame) -> DataFrame:
+    """The printed rows of archived statements (invoice_id, text), typed."""
+    return ar.archived_rows(archive)
+
+
+def write_usage_extracts(spark: SparkSession, calls: DataFrame, target: str | None = None, source: str = "calls") -> DataFrame:
+    """Total single calls into the five usage extracts and write each in its own layout.
+
+    ``calls`` holds invoice_id, extract, bucket, seconds and charge (see
+    ``plans.calls.usage_totals``). The extracts go under ``target/<table name>.parquet``, calls without an
+    invoice or a known extract under ``target/rejected_calls``. Returns the totals of all extracts.
+    """
+    target = target or run_dir(spark, "usage_extracts")
+    fs.refuse_existing(spark, target)
+    staging = fs.staging_for(target)
+    ca.usage_totals(calls).write.parquet(f"{staging}/usage_totals")
+    totals = spark.read.parquet(f"{staging}/usage_totals")
+    for section in USAGE_SECTIONS:
+        ca.as_extract(totals, section, source).write.parquet(f"{staging}/{section.table}.parquet")
+    calls.where(~ca.is_billable(calls)).write.parquet(f"{staging}/rejected_calls")
+    fs.publish(spark, staging, target)
+    return spark.read.parquet(f"{target}/usage_totals")
+
+
 def _split_inputs(spark: SparkSession, tables_dir: str, before: str):
     """Stats and bound sections split into rows delivered before ``before`` and the rest."""
     cut = F.to_date(F.lit(before))
@@ -619,6 +662,21 @@ def account_billing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.account_billing_history(read_register(spark, tables_dir), _first_totals(spark, tables_dir))
 
 
+def payment_matching(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """What each payment settles of its account's debts, oldest first.
+
+    Writes ``target/payments``, which is returned, and ``target/debts`` with the unpaid rest of every debt.
+    """
+    target = target or run_dir(spark, "payment_matching")
+    fs.refuse_existing(spark, target)
+    payments, debts = pay.match_payments(read_register(spark, tables_dir), _first_totals(spark, tables_dir))
+    staging = fs.staging_for(target)
+    payments.write.parquet(f"{staging}/payments")
+    debts.write.parquet(f"{staging}/debts")
+    fs.publish(spark, staging, target)
+    return spark.read.parquet(f"{target}/payments")
+
+
 def statement_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each statement's totals add up, and how its printed charges compare with its gross charges."""
     return bl.statement_reconciliation(st.gathered_statements(

@@ -31,7 +31,7 @@ def test_bucket_files_exact_count(spark, small_dir):
     got = jobs.statement_report_bucketed(spark, small_dir, target, files=16)
     assert_same(rows_of_spark(got), rows_of_spark(jobs.statement_lines(spark, small_dir)), "bucketed")
     files = [f for root, _, fs in os.walk(target) for f in fs
-             if f.startswith("part-") and "_index" not in root]
+             if f.startswith("part-") and f.endswith(".txt")]
     assert len(files) == 16
 
 
@@ -62,6 +62,30 @@ def test_merge_keeps_lines_verbatim_in_name_order(spark):
         merge_files(spark, src, target)
 
 
+@pytest.mark.parametrize("part_bytes", [16, 50, 1 << 20])
+def test_files_split_over_tasks_keep_every_line(spark, part_bytes):
+    # Made-up files: some with a byte-order mark, carriage returns, no last newline or newlines only.
+    folder = tempfile.mkdtemp()
+    texts = ["\ufeffé\r\n" + "".join(f"{i} é🙂\r\n" for i in range(60)), "\n\n\n", "x", "\ufeffx", "\ufeff\nx\n",
+             "".join(f"line {i}\n" * (i % 3) for i in range(80)) + "end"]
+    for i, text in enumerate(texts):
+        with open(os.path.join(folder, f"{i}.csv"), "wb") as out:
+            out.write(text.encode())
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in before:
+            spark.conf.set(k, str(part_bytes))
+        merge_files(spark, folder, f"{folder}.merged")
+        lines = read_single_file(spark, f"{folder}.merged").orderBy("line_no").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = "".join(t if t.endswith("\n") else t + "\n" for t in texts)
+    with open(f"{folder}.merged", "rb") as merged:
+        assert merged.read().decode() == expected
+    assert [(r.line_no, r.line) for r in lines] == list(enumerate(expected.split("\n")[:-1], 1))
+
+
 def test_merge_source_errors(spark):
     base = tempfile.mkdtemp()
     with pytest.raises(SourceError):
