@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -30,8 +31,6 @@ DISCOUNT = 0.75
 PASSAGE = 8
 #: Labelled texts of either class whose features fit the final scale (a sample bound).
 SCALE_ROWS = 20_000
-#: Letter runs in a model, those that tell the classes apart most: a bound on what every task holds.
-MODEL_RUNS = 200_000
 #: Words whose value a task remembers; beyond it the memory starts anew.
 MEMORY_WORDS = 500_000
 _PAD, _END = "\x02", "\x03"
@@ -40,11 +39,26 @@ _words = re.compile(r"[^\W_]+").findall
 
 @dataclass
 class Model:
-    """Log-likelihood differences by letter run, and the weights of the scale; other runs tell nothing."""
+    """Log-likelihood differences by the hash of a letter run, and the weights of the scale.
 
-    runs: dict[str, float]
+    A run of ORDER letters tells what its last letter says after the others, a
+    shorter one, a context, what any other letter says there: the classes then share the
+    lower order and differ in how much they leave to it. Hashes are sorted. A run takes 12 bytes, and
+    as letters soon have followed each other in most ways that occur, their number
+    grows ever slower than the texts.
+    """
+
+    hashes: np.ndarray
+    values: np.ndarray
     weights: np.ndarray
 
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The values of ``hashes``, NaN for unknown ones."""
+        if not len(self.hashes):
+            return np.full(len(hashes), np.nan)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.values[at], np.nan)
+
 
 def _runs(words: DataFrame) -> DataFrame:
     """(run, toxic, ordinary): how often each run of ORDER letters ends at a letter of a word."""
@@ -76,7 +90,8 @@ def _shared_probability(runs: DataFrame) -> DataFrame:
     return shared
 
 
-def _letter_values(words: DataFrame) -> dict[str, float]:
+def _letter_values(words: DataFrame) -> DataFrame:
+    """(hash, value) of every run in ``words`` (word, toxic, ordinary) and of every context."""
     runs = saved(_runs(words))
     shared = _shared_probability(runs).withColumnRenamed("run", "shorter")
     context = F.substring("run", 1, ORDER - 1)
@@ -96,36 +111,45 @@ def _letter_values(words: DataFrame) -> dict[str, float]:
         seen = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{kind}_total"), F.lit(1))
         return seen + rest(kind) * F.col("p")
 
-    told = known.join(shared, F.substring("run", 2, ORDER - 1) == shared.shorter).select(
-        "run",
-        F.log(probability("toxic") / probability("ordinary")).alias("value"),
-        (F.col("toxic") + F.col("ordinary")).alias("seen"),
-    ).withColumn("tells", F.abs("value") * F.col("seen"))
-    kept = min(1.0, MODEL_RUNS / max(1, known.count()))
-    least = told.agg(F.percentile_approx("tells", 1 - kept, 1000)).first()[0] or 0.0
-    rows = told.where(F.col("tells") > (least if kept < 1 else 0.0)).select("run", F.col("value").cast("float")).toPandas()
-    return dict(zip(rows["run"], rows["value"].tolist(), strict=True))
+    runs = known.join(shared, F.substring("run", 2, ORDER - 1) == shared.shorter).select(
+        F.xxhash64("run").alias("hash"), F.log(probability("toxic") / probability("ordinary")).alias("value"))
+    contexts = known.groupBy(context.alias("context")).agg(*(F.first(name).alias(name) for name in sums))
+    others = contexts.select(F.xxhash64("context").alias("hash"), F.log(rest("toxic") / rest("ordinary")).alias("value"))
+    return runs.union(others)
+
+
+def _hashes(texts: list[str]) -> np.ndarray:
+    """Hashes as ``F.xxhash64`` gives them."""
+    return np.array([xxhash.xxh64_intdigest(x.encode(), 42) for x in texts], dtype=np.uint64).view(np.int64)
 
 
-def _word_value(word: str, runs: dict[str, float]) -> float:
-    padded = _PAD * (ORDER - 1) + word + _END
-    return sum(runs.get(padded[i:i + ORDER], 0.0) for i in range(len(word) + 1))
+def word_values(words: list[str], model: Model) -> np.ndarray:
+    """The toxic less the ordinary log-likelihood of each word."""
+    runs, sizes = [], []
+    for word in words:
+        padded = _PAD * (ORDER - 1) + word + _END
+        runs += [padded[i:i + ORDER] for i in range(len(word) + 1)]
+        sizes.append(len(word) + 1)
+    values = model.of(_hashes(runs))
+    unseen = np.flatnonzero(np.isnan(values))
+    values[unseen] = np.nan_to_num(model.of(_hashes([runs[i][:-1] for i in unseen])))
+    return np.add.reduceat(values, np.cumsum([0, *sizes[:-1]])) if words else values
 
 
 _seen: dict[str, float] = {}
 _seen_for: list[object] = [None]
 
 
-def features(text: str, runs: dict[str, float]) -> tuple[float, float, float]:
+def features(text: str, model: Model) -> tuple[float, float, float]:
     """The highest and the mean difference a word over the passages of ``text``, and its highest word."""
     words = _words(text.lower())
     if not words:
         return 0.0, 0.0, 0.0
-    if _seen_for[0] is not runs or len(_seen) > MEMORY_WORDS:
+    if _seen_for[0] is not model or len(_seen) > MEMORY_WORDS:
         _seen.clear()
-        _seen_for[0] = runs
-    for word in set(words).difference(_seen):
-        _seen[word] = _word_value(word, runs)
+        _seen_for[0] = model
+    new = list(set(words).difference(_seen))
+    _seen.update(zip(new, word_values(new, model).tolist(), strict=True))
     values = np.fromiter(map(_seen.__getitem__, words), dtype=np.float64, count=len(words))
     sums = np.concatenate([[0.0], np.cumsum(values)])
     size = min(PASSAGE, len(words))
@@ -136,8 +160,8 @@ def features(text: str, runs: dict[str, float]) -> tuple[float, float, float]:
 def fit(labelled: DataFrame) -> Model:
     """A model from ``labelled`` (text, label), where label 1 marks toxic texts.
 
-    Four fifths of the texts, told apart by their hash, give the letter counts,
-    all of them; the rest set the scale of the score. Null texts and labels are
+    Four fifths of the texts, told apart by their hash, give the letter counts, of
+    which none is left out; the rest set the scale of the score. Null texts and labels are
     ignored. Without texts of both classes every score is the share of toxic labels.
     """
     rows = labelled.where("text is not null and label is not null")
@@ -145,13 +169,17 @@ def fit(labelled: DataFrame) -> Model:
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))).alias("word")
     words = rows.where(counted).select("label", word).groupBy("word").agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-    runs = _letter_values(words)
-    sample = _with_features(rows.where(~counted).limit(SCALE_ROWS), runs, "features").select("label", "features").toPandas()
-    return Model(runs, fit_logistic(np.array(sample["features"].tolist()).reshape(-1, 3), sample["label"].to_numpy()))
+    told = _letter_values(words).toArrow()
+    hashes, values = told["hash"].to_numpy(), told["value"].to_numpy().astype(np.float32)
+    order = np.argsort(hashes)
+    model = Model(hashes[order], values[order], np.zeros(4))
+    sample = _with_features(rows.where(~counted).limit(SCALE_ROWS), model, "features").select("label", "features").toPandas()
+    model.weights = fit_logistic(np.array(sample["features"].tolist()).reshape(-1, 3), sample["label"].to_numpy())
+    return model
 
 
-def _with_features(df: DataFrame, runs: dict[str, float], name: str) -> DataFrame:
-    shared = df.sparkSession.sparkContext.broadcast(runs)
+def _with_features(df: DataFrame, model: Model, name: str) -> DataFrame:
+    shared = df.sparkSession.sparkContext.broadcast(model)
 
     @pandas_udf("array<double>")
     def found(texts: pd.Series) -> pd.Series:
@@ -171,4 +199,4 @@ def score(df: DataFrame, model: Model) -> DataFrame:
     total = F.lit(bias)
     for i, weight in enumerate(weights):
         total = total + F.col(name)[i] * weight
-    return _with_features(df, model.runs, name).withColumn("toxicity", sigmoid(total)).drop(name)
+    return _with_features(df, model, name).withColumn("toxicity", sigmoid(total)).drop(name)
