@@ -140,11 +140,14 @@ _seen: dict[str, float] = {}
 _seen_for: list[object] = [None]
 
 
-def features(text: str, model: Model) -> tuple[float, float, float]:
-    """The highest and the mean difference a word over the passages of ``text``, and its highest word."""
+def features(text: str, model: Model) -> tuple[float, float, float, float]:
+    """The highest and the mean difference a word over the passages of ``text``, its highest word and the next three.
+
+    One rare word may look toxic by chance, several different ones seldom do.
+    """
     words = _words(text.lower())
     if not words:
-        return 0.0, 0.0, 0.0
+        return 0.0, 0.0, 0.0, 0.0
     if _seen_for[0] is not model or len(_seen) > MEMORY_WORDS:
         _seen.clear()
         _seen_for[0] = model
@@ -154,7 +157,10 @@ def features(text: str, model: Model) -> tuple[float, float, float]:
     sums = np.concatenate([[0.0], np.cumsum(values)])
     size = min(PASSAGE, len(words))
     passages = (sums[size:] - sums[:-size]) / PASSAGE
-    return float(passages.max()), float(values.mean()), float(values.max())
+    highest = np.zeros(4)
+    different = np.sort([_seen[word] for word in set(words)])[:-5:-1]
+    highest[:len(different)] = different
+    return float(passages.max()), float(values.mean()), float(highest[0]), float(highest[1:].mean())
 
 
 def fit(labelled: DataFrame) -> Model:
@@ -172,9 +178,9 @@ def fit(labelled: DataFrame) -> Model:
     told = _letter_values(words).toArrow()
     hashes, values = told["hash"].to_numpy(), told["value"].to_numpy().astype(np.float32)
     order = np.argsort(hashes)
-    model = Model(hashes[order], values[order], np.zeros(4))
+    model = Model(hashes[order], values[order], np.zeros(5))
     sample = _with_features(rows.where(~counted).limit(SCALE_ROWS), model, "features").select("label", "features").toPandas()
-    model.weights = fit_logistic(np.array(sample["features"].tolist()).reshape(-1, 3), sample["label"].to_numpy())
+    model.weights = fit_logistic(np.array(sample["features"].tolist()).reshape(-1, 4), sample["label"].to_numpy())
     return model
 
 
