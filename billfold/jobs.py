@@ -32,6 +32,7 @@ from billfold.plans import analytics as an
 from billfold.plans import archive as ar
 from billfold.plans import audits as au
 from billfold.plans import billing as bl
+from billfold.plans import callers as cl
 from billfold.plans import calls as ca
 from billfold.plans import maintenance as mt
 from billfold.plans import payments as pay
@@ -52,7 +53,7 @@ from billfold.sinks.text import (
     write_single_file,
     write_statement_files,
 )
-from billfold.sinks.tables import upsert_by_key, write_table
+from billfold.sinks.tables import read_keyed_table, upsert_by_key, write_table
 from billfold.sources import raw_lines as raw
 from billfold.sources.tables import (
     read_all_extract_keys,
@@ -554,6 +555,16 @@ def write_usage_extracts(spark: SparkSession, calls: DataFrame, target: str | No
     return spark.read.parquet(f"{target}/usage_totals")
 
 
+def rolling_active_callers(spark: SparkSession, calls: DataFrame, target: str | None = None) -> DataFrame:
+    """How many different customers called in the day, week and month up to each day.
+
+    Stores one sketch a day of ``calls`` (user_id, day) under ``target`` and answers from these alone.
+    """
+    target = target or run_dir(spark, "daily_callers")
+    write_table(spark, cl.daily_callers(calls), target)
+    return cl.rolling_callers(spark.read.parquet(target))
+
+
 def _split_inputs(spark: SparkSession, tables_dir: str, before: str):
     """Stats and bound sections split into rows delivered before ``before`` and the rest."""
     cut = F.to_date(F.lit(before))
@@ -616,7 +627,7 @@ def statement_upsert(
         + [v.select("invoice_id") for v in d_bound.values()],
     )
     upsert_statements(spark, target, a_stats, a_bound, delta_keys, buckets)
-    return spark.read.parquet(target).select("invoice_id", "line_no", "line")
+    return read_keyed_table(spark, target).select("invoice_id", "line_no", "line")
 
 
 def csv_single_statement_report(spark: SparkSession, csv_dir: str, target: str | None = None) -> DataFrame:

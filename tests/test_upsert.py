@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from billfold import jobs
+from billfold.plans.maintenance import delivery_date
 from billfold.sinks import fs, tables
 from billfold.sinks.tables import read_keyed_table, upsert_by_key
+from billfold.streaming.statements import read_statements
 from tests.builders import write_tables
 from tests.compare import assert_same, rows_of_spark
 
@@ -89,3 +91,24 @@ def test_a_stop_at_any_step_loses_no_key(spark, monkeypatch):
             assert held(table) == new
         upsert_by_key(spark, table, spark.createDataFrame([("b", 2)], schema), "k", 2)
         assert held(table) == {**expected, "b": 2}
+
+
+def test_deliveries_without_a_date_are_the_earliest(spark):
+    # Made-up paths: no date, a day that doesn't exist, and none at all.
+    paths = [("stats/a.csv",), ("stats/2026-02-30/a.csv",), (None,), ("stats/2026-03-01/a.csv",)]
+    dates = [r[0] for r in spark.createDataFrame(paths, "p string").select(delivery_date(F.col("p"))).collect()]
+    assert dates == [dt.date(1970, 1, 1)] * 3 + [dt.date(2026, 3, 1)]
+
+
+def test_readers_find_an_update_that_was_stopped_half_way(spark, monkeypatch):
+    table = os.path.join(tempfile.mkdtemp(), "t")
+    schema = "invoice_id string, line_no int, line string"
+    upsert_by_key(spark, table, spark.createDataFrame([("a", 1, "old"), ("b", 1, "b")], schema), "invoice_id", 4)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(tables, "_move_in", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_by_key(spark, table, spark.createDataFrame([("a", 1, "new")], schema), "invoice_id", 4)
+    assert {tuple(r) for r in read_statements(spark, table).collect()} == {("a", 1, "new"), ("b", 1, "b")}
