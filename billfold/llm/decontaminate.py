@@ -1,12 +1,13 @@
 """Benchmark questions found in documents, re-parameterised ones included.
 
 Texts are brought into template form: numbers, names and units become typed
-placeholders. Windows of template words, one from every word on, are hashed and
+placeholders, a name of several words only one. Windows of template words, one from every word on, are hashed and
 joined. A word that differs spoils no more windows than a window has words, so
 a document that holds a question shares a known number of windows with it, all
 at the same distance. Where it does, the two are laid side by side. They match
 if nearly all template words agree and the placeholders are filled consistently:
-one value of the question always stands for one value of the document.
+one value of the question always becomes the same value of the document, though
+two may become equal.
 Everything is built of DataFrame functions.
 """
 
@@ -32,12 +33,16 @@ UNITS = (
 _EDGE = r"[\p{L}\p{N}_]"
 _NUMBER = rf"\d(?<!{_EDGE}\d)\d*(?:[.,:/]\d+)*(?=(?:(?i:{UNITS}))?(?!{_EDGE}))"
 _UNIT = rf"(?<=<num> ?)(?i:{UNITS})(?!{_EDGE})"
-#: A capitalised word that does not start a sentence.
-_NAME = r"(?<=[\p{L}\p{N},;] )\p{Lu}\p{L}*"
+#: Stands for the spaces within a name of several words, which count as one word.
+_TIE = "\u00a0"
+#: Capitalised words that do not start a sentence.
+_NAME = rf"(?<=[\p{{L}}\p{{N}},;] )\p{{Lu}}\p{{L}}*(?:{_TIE}\p{{Lu}}\p{{L}}*)*"
+_IN_NAME = r"(?<=[\p{L}\p{N},;] \p{Lu}\p{L}{0,30}) (?=\p{Lu})"
 
 
 def _spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
+    spaced = F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " "))
+    return F.regexp_replace(spaced, _IN_NAME, _TIE)
 
 
 def template(spaced: Column) -> Column:
@@ -126,14 +131,16 @@ def _matched(pairs: DataFrame) -> DataFrame:
     )
     fillings = F.size(F.array_distinct("slots"))
     telling = F.exists("item_words", lambda w: ~w.contains("<")) | F.forall("slots", lambda s: s.asked == s.found)
+    before = F.array_join(F.slice("values", F.lit(1), F.greatest("first_word", F.lit(0))), " ")
+    ties = F.char_length(before) - F.char_length(F.replace(before, F.lit(_TIE), F.lit("")))
     return (
         pairs.withColumn("agreeing", agreeing)
         .withColumn("share", F.size("agreeing") / F.size("item_words"))
         .where(F.col("share") >= LEAST_SHARE)
         .withColumn("slots", slots)
-        .where((fillings == F.size(F.array_distinct("slots.asked"))) & (fillings == F.size(F.array_distinct("slots.found"))))
+        .where(fillings == F.size(F.array_distinct("slots.asked")))
         .where(telling)
-        .select("doc_id", "row", "item_id", "first_word", "share")
+        .select("doc_id", "row", "item_id", (F.col("first_word") + ties).alias("first_word"), "share")
     )
 
 

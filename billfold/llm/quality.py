@@ -14,14 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from billfold.llm.frames import text_or_empty
+from billfold.llm.frames import saved, text_or_empty
 
-#: Good and unlabelled texts that the classifier is fitted on, at most so many of each.
+#: Good texts that the classifier is fitted on at most (a sample bound for labelled rows).
 SAMPLE_ROWS = 20_000
+#: Groups of texts with nearly equal features that stand for all unlabelled texts, about so many at most.
+GROUPS = 20_000
+#: How finely features are told apart; the finest that makes no more than GROUPS groups is used.
+STEPS_PER_UNIT = (256, 128, 64, 32, 16, 8, 4, 2, 1)
 #: The share of good texts if no labels tell it.
 PRIOR = 0.8
 STEPS = 3000
@@ -80,15 +84,38 @@ def _sampled(df: DataFrame) -> np.ndarray:
     return _expand(np.array(rows, dtype=float).reshape(len(rows), len(features(""))))
 
 
+def _summary(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all texts of ``df``, as the means of groups with nearly equal ones, and each group's share of the texts."""
+    width = len(features(""))
+    roots = [F.sqrt(F.col("_features")[i]) for i in range(width)]
+    rows = saved(_features_of(df).select("_features"))
+
+    def group(steps: int) -> Column:
+        return F.xxhash64(*(F.round(root * steps) for root in roots))
+
+    sizes = rows.agg(*(F.approx_count_distinct(group(steps)) for steps in STEPS_PER_UNIT)).first()
+    steps = next((s for s, n in zip(STEPS_PER_UNIT, sizes, strict=True) if n <= GROUPS), STEPS_PER_UNIT[-1])
+    found = rows.groupBy(group(steps)).agg(
+        F.count("*").alias("n"), F.array(*(F.avg(F.col("_features")[i]) for i in range(width)), *(F.avg(r) for r in roots)).alias("means"))
+    found = found.select("n", "means").toPandas()
+    counts = found["n"].to_numpy(dtype=float)
+    return np.array(found["means"].tolist(), dtype=float).reshape(len(found), 2 * width), counts / max(1.0, counts.sum())
+
+
 def _expand(x: np.ndarray) -> np.ndarray:
     """Features and their square roots, which part small shares from none."""
     return np.hstack([x, np.sqrt(x)])
 
 
-def fit_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Centre, scale and weights (bias first) that minimise the non-negative risk under the logistic loss."""
-    both = np.vstack([good, unlabelled])
-    centre, scale = both.mean(axis=0), both.std(axis=0) + 1e-3
+def fit_risk(
+    good: np.ndarray, unlabelled: np.ndarray, share: np.ndarray, prior: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centre, scale and weights (bias first) that minimise the non-negative risk under the logistic loss.
+
+    ``share`` is the part of all unlabelled texts that each row of ``unlabelled`` stands for.
+    """
+    centre = (good.mean(axis=0) + share @ unlabelled) / 2
+    scale = np.sqrt((((good - centre) ** 2).mean(axis=0) + share @ (unlabelled - centre) ** 2) / 2) + 1e-3
     p, u = (np.column_stack([np.ones(len(x)), (x - centre) / scale]) for x in (good, unlabelled))
     weights = np.zeros(p.shape[1])
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -99,9 +126,9 @@ def fit_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np
     for step in range(1, STEPS + 1):
         good_p, good_u = as_good(p), as_good(u)
         # Loss of taking a text as bad is -log(1 - as_good); its slope is as_good.
-        bad_risk = -np.log1p(-np.minimum(good_u, 1 - 1e-12)).mean() + prior * np.log1p(
+        bad_risk = -share @ np.log1p(-np.minimum(good_u, 1 - 1e-12)) + prior * np.log1p(
             -np.minimum(good_p, 1 - 1e-12)).mean()
-        slope_bad = u.T @ good_u / len(u) - prior * (p.T @ good_p) / len(p)
+        slope_bad = u.T @ (share * good_u) - prior * (p.T @ good_p) / len(p)
         slope = prior * (p.T @ (good_p - 1)) / len(p) + slope_bad if bad_risk >= 0 else -slope_bad
         slope = slope + DECAY * weights
         mean = 0.9 * mean + 0.1 * slope
@@ -113,6 +140,7 @@ def fit_risk(good: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np
 def fit(labelled: DataFrame, unlabelled: DataFrame) -> Model:
     """A model from the good texts of ``labelled`` (text, label; 1 is good) and ``unlabelled`` (text).
 
+    Of the good texts a sample of SAMPLE_ROWS is used, of the unlabelled ones all.
     The class prior is the share of good labels. Null labels are ignored.
     Without good or unlabelled texts every text scores the prior.
     """
@@ -120,11 +148,11 @@ def fit(labelled: DataFrame, unlabelled: DataFrame) -> Model:
     prior = (counts[1] or 0) / counts[0] if counts[0] else PRIOR
     prior = min(max(prior, 0.01), 0.99)
     good = _sampled(labelled.where("label = 1").select("text"))
-    web = _sampled(unlabelled.select("text"))
+    web, share = _summary(unlabelled.select("text"))
     if not len(good) or not len(web):
         width = 2 * len(features(""))
         return Model(np.zeros(width), np.ones(width), np.array([np.log(prior / (1 - prior)), *np.zeros(width)]))
-    return Model(*fit_risk(good, web, prior))
+    return Model(*fit_risk(good, web, share, prior))
 
 
 def score(df: DataFrame, model: Model) -> DataFrame:
