@@ -37,7 +37,7 @@ _UNIT = rf"(?<=<num> ?)(?i:{UNITS})(?!{_EDGE})"
 _TIE = "\u00a0"
 #: Capitalised words that do not start a sentence.
 _NAME = rf"(?<=[\p{{L}}\p{{N}},;] )\p{{Lu}}\p{{L}}*(?:{_TIE}\p{{Lu}}\p{{L}}*)*"
-_IN_NAME = r"(?<=[\p{L}\p{N},;] \p{Lu}\p{L}{0,30}) (?=\p{Lu})"
+_IN_NAME = r" (?=\p{Lu})(?<=[\p{L}\p{N},;] \p{Lu}\p{L}{0,30} )"
 
 
 def _spaced(text: Column) -> Column:
