@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from billfold.llm.frames import text_or_empty, unused
+from billfold.llm.frames import text_or_empty
+from billfold.operators.skew import unused
 
 #: The split pattern of the vocabulary files. White space is spelled as the Unicode property.
 PATTERN = (

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.llm.frames import saved, sized, text_or_empty, unused
+from billfold.llm.frames import saved, sized, text_or_empty
+from billfold.operators.skew import unused
 
 #: Words of a window at most. Of three words, every question of six or more words that is held shares at least one.
 WINDOW = 3

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from billfold.llm.frames import text_or_empty, unused
+from billfold.llm.frames import text_or_empty
+from billfold.operators.skew import unused
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 _MARKS = "<[PSM]>"

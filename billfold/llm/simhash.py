@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from billfold.llm.components import connected_components
-from billfold.llm.frames import saved, text_or_empty, unused
+from billfold.llm.frames import saved, text_or_empty
+from billfold.operators.skew import unused
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4

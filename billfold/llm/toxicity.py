@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from billfold.llm.frames import saved, text_or_empty, unused
+from billfold.llm.frames import saved, text_or_empty
 from billfold.llm.logistic import fit_logistic, sigmoid
+from billfold.operators.skew import unused
 
 ORDER = 6
 DISCOUNT = 0.75

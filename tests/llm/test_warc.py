@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from billfold.llm import frames, warc
+from billfold.llm import warc
+from billfold.operators import skew
 from billfold.session import run_dir
 from billfold.sinks.fs import TargetExistsError
 
@@ -25,7 +26,7 @@ def folder(spark, request):
     folder = run_dir(spark, "archives")
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(warc, "COPIED_SENT", request.param[0])
-        patch.setattr(frames, "HOT_KEYS", request.param[1])
+        patch.setattr(skew, "HOT_KEYS", request.param[1])
         write(spark, folder)
     return folder
 
