@@ -1,4 +1,4 @@
-"""Single calls: totalled into usage extracts, and counted while they are in progress."""
+"""Single calls: priced, totalled into usage extracts, and counted while they are in progress."""
 
 from __future__ import annotations
 
@@ -93,3 +93,45 @@ def peak_concurrency(calls: DataFrame) -> DataFrame:
         "user_id", "calls", F.col("top.level").alias("peak"), F.col("top.from").alias("peak_from"),
         (F.col("top.micros") / 1_000_000).alias("peak_seconds"),
     )
+
+
+def rate_calls(calls: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every call with the rate its customer had when it began, and its charge.
+
+    ``calls`` holds call_id, user_id, begins and length (seconds as a double);
+    rows equal in all four are one call delivered twice. ``rates`` holds user_id,
+    set_at, rate_id and cents (a minute); rows with a null are left out. The latest
+    rate set at or before a call counts; at one time the greatest rate_id, then the greatest
+    cents. Returns (call_id, user_id, begins, seconds, rate, rate_from, charge), the last
+    three null for calls without a rate, a customer or a time. Null and negative lengths are 0 seconds.
+
+    Rates are first carried from hour to hour, so a task follows one customer for one hour at most.
+    """
+    facts = ["call_id", "user_id", "begins", "length"]
+    placed = F.col("user_id").isNotNull() & F.col("begins").isNotNull()
+    entries = calls.where(placed).select(*facts).distinct().withColumns(
+        {"at": F.col("begins"), "set": F.lit(None).cast("struct<set_at:timestamp_ntz,rate_id:bigint,cents:double>")}
+    ).unionByName(
+        rates.where("user_id is not null and set_at is not null and rate_id is not null and cents is not null").select(
+            "user_id", F.col("set_at").alias("at"), F.struct(
+                "set_at", F.col("rate_id").cast("bigint").alias("rate_id"), F.col("cents").cast("double").alias("cents"),
+            ).alias("set")),
+        allowMissingColumns=True,
+    ).withColumn("hour", F.date_trunc("hour", F.col("at").cast("timestamp")))
+
+    earlier = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = entries.groupBy("user_id", "hour").agg(F.max("set").alias("set")).select(
+        "user_id", "hour", F.max("set").over(earlier).alias("before"))
+    # Entries of one time are peers in a range frame, so a rate set at the time of a call counts for it.
+    so_far = Window.partitionBy("user_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rated = (
+        entries.withColumn("set_here", F.max("set").over(so_far)).where("set is null")
+        .join(hours, ["user_id", "hour"]).select(*facts, F.coalesce("set_here", "before").alias("set"))
+    )
+    others = calls.where(~placed).select(*facts).distinct()
+    seconds = F.floor(F.greatest(F.coalesce("length", F.lit(0.0)), F.lit(0.0)))
+    rate = F.col("set.cents") / 100
+    return rated.unionByName(others, allowMissingColumns=True).select(
+        "call_id", "user_id", "begins", seconds.alias("seconds"), rate.alias("rate"),
+        F.col("set.set_at").alias("rate_from"), (seconds / 60 * rate).alias("charge"),
+    )

@@ -1,4 +1,4 @@
-"""Single calls totalled into usage extracts, and counted while in progress. All calls are made up."""
+"""Single calls priced, totalled into usage extracts, and counted while in progress. All calls are made up."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ import pytest
 
 from billfold import jobs
 from billfold.layout import OUTBOUND, DIRECTORY
-from billfold.plans.calls import peak_concurrency
+from billfold.plans.calls import peak_concurrency, rate_calls
 from billfold.sources.tables import read_section
 
 CALLS = "invoice_id string, extract string, bucket int, seconds bigint, charge double"
@@ -68,3 +68,34 @@ def test_peaks_equal_trying_every_moment(spark):
     assert {(*r[:4], round(r[4], 6)) for r in found} == peaks_by_trying_every_moment(calls)
     assert len(found) == 4
     assert peak_concurrency(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_rates_equal_looking_back_from_every_call(spark):
+    rng = random.Random(5)
+    start = dt.datetime(2026, 1, 1)
+
+    def moment():
+        return rng.choice([None, *(start + dt.timedelta(minutes=20 * rng.randrange(400)) for _ in range(15))])
+
+    users = [1, 1, 1, 1, 2, 3, None]
+    calls = [(i, rng.choice(users), moment(), rng.choice([None, -3.0, 0.5, 59.9, 600.0])) for i in range(500)]
+    calls += calls[:20] + [(0, 9, start, 60.0), (0, 9, start, 61.0)]
+    rates = [(rng.choice(users), moment(), i // 2, rng.choice([None, 0.0, 5.0, 12.5])) for i in range(150)]
+    rates += [(1, start + dt.timedelta(hours=5), 7, cents) for cents in (1.0, 3.0, 2.0)]
+    expected = set()
+    for call_id, user, begins, length in calls:
+        set_before = [] if user is None or begins is None else [
+            (at, rate_id, cents) for who, at, rate_id, cents in rates
+            if who == user and at is not None and cents is not None and at <= begins
+        ]
+        seconds = int(max(length or 0, 0))
+        at, _, cents = max(set_before, default=(None, None, None))
+        rate = None if at is None else cents / 100
+        expected.add((call_id, user, begins, seconds, length, rate, at, None if at is None else seconds / 60 * rate))
+    call_schema = "call_id bigint, user_id bigint, begins timestamp_ntz, length double"
+    rate_schema = "user_id bigint, set_at timestamp_ntz, rate_id bigint, cents double"
+    given = spark.createDataFrame(rates, rate_schema)
+    found = [tuple(r) for r in rate_calls(spark.createDataFrame(calls, call_schema), given).collect()]
+    assert len(found) == len(expected)
+    assert set(found) == {(*row[:4], *row[5:]) for row in expected}
+    assert rate_calls(spark.createDataFrame([], call_schema), given).count() == 0
