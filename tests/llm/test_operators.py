@@ -72,6 +72,28 @@ def test_near_lines_equal_brute_force(spark, size):
     assert {r.doc_id for r in out.where("dropped_lines = 0").collect()} == stay
 
 
+@pytest.mark.parametrize(("size", "compared"), [(10, 3), (15, 10_000), (40, 3)])
+def test_near_lines_shifted_by_edits_anywhere_equal_brute_force(spark, monkeypatch, size, compared):
+    monkeypatch.setattr(line_dedup, "COMPARED_LINES", compared)
+    rng = random.Random(size)
+    passage = [f"p{i}" for i in range(7)]
+    first = [f"w{i}" for i in range(size)]
+    lines = [first, ["new", *first[:-1]], [*first[1:], "new"]]
+    for i in range(60):
+        line = list(rng.choice(lines)) if i % 4 else passage + [f"{i}x{j}" for j in range(size - 7)]
+        for _ in range(rng.randrange(size // 5 + 1)):
+            at = rng.randrange(len(line))
+            line[at:at + rng.randrange(2)] = rng.choices("xyz", k=rng.randrange(2))
+        lines.append(line)
+    stay = {
+        i for i, a in enumerate(lines)
+        if not any(a == b or edits(a, b) < max(min(len(a), len(b)) // 5, 1) for b in lines[:i])
+    }
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in out.where("dropped_lines = 0").collect()} == stay
+
+
 def test_near_duplicates(spark, odd, empty):
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(odd).collect()}
     assert {(0, 0), (1, 0), (8, 0), (None, 0), (4, 3), (3, 3), (None, 3)} <= found
