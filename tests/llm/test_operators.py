@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from billfold.llm import (
     decontaminate, line_dedup, page_text, personal_data, quality, sharding, simhash, toxicity, winnowing,
 )
@@ -94,6 +95,14 @@ def test_near_lines_shifted_by_edits_anywhere_equal_brute_force(spark, monkeypat
     assert {r.doc_id for r in out.where("dropped_lines = 0").collect()} == stay
 
 
+def test_corpus_keeps_one_of_two_shifted_lines(spark):
+    line = [f"w{i}" for i in range(20)]
+    rows = [(1, " ".join(line)), (2, " ".join(["new", *line[:-1]])), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: rows[0][1], 2: "", 3: "another text"}
+
+
 def test_near_duplicates(spark, odd, empty):
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(odd).collect()}
     assert {(0, 0), (1, 0), (8, 0), (None, 0), (4, 3), (3, 3), (None, 3)} <= found
