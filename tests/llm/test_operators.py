@@ -10,6 +10,7 @@ from billfold.llm import (
     decontaminate, line_dedup, page_text, personal_data, quality, sharding, simhash, toxicity, winnowing,
 )
 from billfold.llm.components import connected_components
+from billfold.llm.frames import FREE_SHUFFLES, saved
 
 SCHEMA = "doc_id long, text string, row string, _row string, bucket int, line string, fp long, score double"
 LINE = "a line of invented words that is long enough to count"
@@ -268,3 +269,17 @@ def test_all_unlabelled_texts_count(spark, monkeypatch):
     means, share = quality._summary(spark.createDataFrame([(t,) for t in texts], "text string"))
     expected = sum(quality._expand(quality.np.array([quality.features(t)])) for t in texts)[0] / len(texts)
     assert abs(share.sum() - 1) < 1e-9 and abs(share @ means - expected).max() < 1e-9
+
+
+def test_a_saved_frame_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for path in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in path}
+
+    setting, before = spark.conf.get(FREE_SHUFFLES), shuffle_files()
+    counted = spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count()
+    kept = [saved(counted), saved(counted)]
+    assert not shuffle_files() - before
+    assert [frame.count() for frame in kept] == [7, 7]
+    assert spark.conf.get(FREE_SHUFFLES) == setting
