@@ -8,8 +8,9 @@ import tempfile
 import pytest
 
 from billfold import jobs
+from billfold.sinks import fs
 from billfold.sinks.fs import SourceError, TargetExistsError
-from billfold.sinks.text import assign_buckets, merge_files, read_single_file
+from billfold.sinks.text import assign_buckets, merge_files, read_single_file, write_statement_files
 from billfold.sources.tables import read_csv_extract
 from tests.compare import assert_same, rows_of_spark
 
@@ -26,6 +27,27 @@ def test_statement_files_round_trip(spark, small_dir):
         jobs.statement_report(spark, small_dir, target)
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_each_statement_is_one_text_file(spark, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(fs, "local_path", lambda spark, path: None)
+    # Made-up lines, out of order; one invoice number could not be a file name, one is missing.
+    texts = {"a/b#1": ["é,1", "", "x"], "INV 2": ["only"], None: ["no number"]}
+    rows = [(key, i, line) for key, lines in texts.items() for i, line in enumerate(lines, 1)]
+    target = os.path.join(tempfile.mkdtemp(), "run")
+    write_statement_files(spark, spark.createDataFrame(rows[::-1], "invoice_id string, line_no int, line string"), target)
+    index = {r.invoice_id: r for r in spark.read.parquet(f"{target}/_index").collect()}
+    assert {key: r.lines for key, r in index.items()} == {key: len(lines) for key, lines in texts.items()}
+    for key, lines in texts.items():
+        folder = f"{target}/statement={index[key].statement or '__HIVE_DEFAULT_PARTITION__'}"
+        names = os.listdir(folder)
+        if mounted:  # no checksum files, each of which would cost as much as a statement
+            assert names == ["part-00000.txt"]
+        [name] = [n for n in names if n.startswith("part-")]
+        with open(f"{folder}/{name}", encoding="utf-8") as statement:
+            assert statement.read() == "".join(f"{line}\n" for line in lines)
+
+
 def test_bucket_files_exact_count(spark, small_dir):
     target = os.path.join(tempfile.mkdtemp(), "run")
     got = jobs.statement_report_bucketed(spark, small_dir, target, files=16)
