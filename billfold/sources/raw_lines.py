@@ -66,14 +66,19 @@ def _token_text(token: Column) -> Column:
 
 
 def split_fields(text: Column) -> Column:
-    """Array of field values; empty fields are null."""
+    """Array of field values; empty fields are null. Most lines hold no quotes and need no more than a split."""
     reversed_parts = F.split(F.reverse(text), EVEN_QUOTES_AHEAD, -1)
-    raw = F.transform(F.reverse(reversed_parts), lambda f: F.reverse(f))
-    return F.transform(raw, lambda f: F.nullif(unquote(f), F.lit("")))
+    quoted = F.transform(F.reverse(reversed_parts), lambda f: unquote(F.reverse(f)))
+    values = F.when(text.contains('"'), quoted).otherwise(F.split(text, ",", -1))
+    return F.transform(values, lambda f: F.nullif(f, F.lit("")))
 
 
 def prepare(lines: DataFrame) -> DataFrame:
-    """Add ``text``, ``fields`` and ``kind`` (header, blank or data) to raw lines."""
+    """Add ``text``, ``fields`` and ``kind`` (header, blank or data) to raw lines.
+
+    ``fields`` comes from an explode of one value, so that a line is split once. As a
+    plain expression it would be put into each of the many checks and values that use it.
+    """
     text = clean_text(F.col("line"), F.col("line_no"))
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
@@ -82,7 +87,7 @@ def prepare(lines: DataFrame) -> DataFrame:
     )
     return lines.select(
         "extract", "src_file", "line_no", "line",
-        text.alias("text"), split_fields(text).alias("fields"), kind.alias("kind"),
+        text.alias("text"), F.explode(F.array(split_fields(text))).alias("fields"), kind.alias("kind"),
     )
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from billfold import jobs
+from billfold.layout import OUTBOUND
 from billfold.sources import raw_lines as raw
 from tests import raw_reference as ref
 from tests.compare import _norm, assert_same, rows_of_spark
@@ -141,3 +142,14 @@ def test_schema_inference(spark):
     assert got[("outbound", "c1")] == "int"
     assert got[("outbound", "m1")] == "string"
     assert got[("outbound", "a1")] == "null"
+
+
+def test_a_line_is_split_once_for_all_its_checks(spark):
+    # Made-up lines with and without quotes.
+    lines = spark.createDataFrame(
+        [("outbound", "a.csv", 2, 'INV-1,1,,"2,5"'), ("outbound", "a.csv", 3, "INV-2,,3,"), ("outbound", "a.csv", 4, "")],
+        "extract string, src_file string, line_no int, line string")
+    fields = {r.line_no: r.fields for r in raw.prepare(lines).collect()}
+    assert fields == {2: ["INV-1", "1", None, "2,5"], 3: ["INV-2", None, "3", None], 4: [None]}
+    plan = raw.loaded_positional(raw.prepare(lines), OUTBOUND)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1
