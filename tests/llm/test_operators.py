@@ -283,3 +283,14 @@ def test_a_saved_frame_leaves_no_shuffle_files(spark):
     assert not shuffle_files() - before
     assert [frame.count() for frame in kept] == [7, 7]
     assert spark.conf.get(FREE_SHUFFLES) == setting
+
+
+def test_long_lists_of_numbers_and_names_are_read(spark):
+    # Made-up texts: a question behind a list long enough to end an executor if every number took stack.
+    numbers = "we drew " + ",".join(str(n) for n in range(50_000))
+    names = "we met " + " ".join(["Alice"] * 50_000)
+    question = " then how many red apples lie in 7 boxes"
+    docs = spark.createDataFrame([(1, numbers + question), (2, names + question)], "doc_id int, text string")
+    bench = spark.createDataFrame([(1, "how many red apples lie in 4 boxes")], "item_id int, text string")
+    found = {(r.doc_id, r.first_word) for r in decontaminate.find_benchmark(docs, bench).collect()}
+    assert found == {(1, 4), (2, 50_003)}
