@@ -33,7 +33,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def run_extract_ingest(
-    spark: SparkSession, source: str, out_root: str, checkpoint: str, files_per_trigger: int = 4
+    spark: SparkSession, source: str, out_root: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> None:
     """Route every line of newly delivered raw files to the typed tables or quarantine.
 

@@ -161,3 +161,20 @@ def test_raw_ingest_stream_loads_each_file_once(spark):
     reasons = {r["line_no"]: r["reason"] for r in ingest.read_output(spark, out, "quarantine").collect()
                if r["extract"] == "stats"}
     assert reasons == {2: "bad_number"}
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark):
+    from billfold.streaming import ingest
+
+    root = tempfile.mkdtemp()
+    source, out = f"{root}/src", f"{root}/out"
+    os.makedirs(source)
+    for i in range(12):
+        rows = [("outbound", f"raw/outbound/{i}.csv", 1, "id,c1,m1,a1,c2,m2,a2,c3,m3,a3")]  # made up for the test
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{root}/{i}")
+        part = [f for f in os.listdir(f"{root}/{i}") if f.startswith("part-")][0]
+        os.rename(f"{root}/{i}/{part}", f"{source}/{i:04d}.parquet")
+    ingest.run_extract_ingest(spark, source, out, f"{root}/ckpt")
+    status = spark.read.parquet(f"{out}/status")
+    assert status.count() == 12
+    assert status.select("batch_id").distinct().count() == 1
